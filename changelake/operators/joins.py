@@ -1,0 +1,30 @@
+"""Joins against small dimension tables.
+
+A side is broadcast only after its row count is checked against a limit;
+above the limit the join is left to Spark's planner (sort-merge, or a
+broadcast chosen by adaptive execution from runtime sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows (reads at most ``row_limit + 1``)."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when its size is proven bounded."""
+    right = F.broadcast(small) if is_small(small, row_limit) else small
+    return big.join(right, on=on, how=how)
