@@ -9,8 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from changelake.functions.shipping import ship_by_value
 from changelake.functions.records import ColumnOrName, _col
 
+ship_by_value(__name__)
+
 # Dotted-quad IPv4 address, each part 0-255 without leading zeros.
 IPV4_PATTERN = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}$"
 # IPv6 address in full or '::'-compressed form, optionally ending in a dotted IPv4.

@@ -149,16 +149,21 @@ def split_valid_and_quarantined(records: DataFrame, run_date: RunDate = None) ->
     return valid, quarantined
 
 
-def write_batch_idempotent(rows: DataFrame, path: str, batch_id: int, partition_by: str = PROCESSING_DATE) -> None:
-    """Write one micro-batch under ``<date>/ingest_batch=<id>`` folders, replacing a failed attempt.
+def write_batch_idempotent(
+    rows: DataFrame, path: str, batch_id: int, partition_by: str | None = PROCESSING_DATE
+) -> None:
+    """Write one micro-batch under ``[<partition>/]ingest_batch=<id>`` folders, replacing a failed attempt.
 
     Re-running a batch after a failure replaces exactly that batch's folders,
     so several outputs of one ``foreachBatch`` query stay exactly-once under
     its single checkpoint.
     """
-    tagged = rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+    if not partition_by:
+        rows.write.mode("overwrite").parquet(f"{path}/batch-{int(batch_id):012d}")
+        return
     (
-        tagged.write.mode("overwrite")
+        rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by, BATCH_COLUMN)
         .parquet(path)

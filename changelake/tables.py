@@ -51,8 +51,8 @@ def stream_files(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream Parquet files landing at ``path`` (a folder or a single file)."""
-    reader = spark.readStream.schema(schema)
+    """Stream Parquet files landing at ``path`` (a single file, or a folder read recursively)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
