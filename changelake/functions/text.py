@@ -125,4 +125,4 @@ def iso_instant(c: ColumnOrName) -> Column:
 def iso_date_prefix(c: ColumnOrName) -> Column:
     """Date in the first 10 characters when they form a valid YYYY-MM-DD date."""
     head = F.substring(_col(c), 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
