@@ -15,12 +15,14 @@ def build_session(
     app_name: str = "changelake",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
+    driver_memory: str = "8g",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
