@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.functions.jsontext import schema_problem, top_level_names
+from changelake.functions.jsontext import top_level_names, with_schema_problem
 from changelake.functions.records import bytes_as_text, epoch_seconds_of, parse_event
 from changelake.operators.ordered import with_previous
 from changelake.schema import EVENT_FIELD_NAMES
@@ -146,8 +146,9 @@ def run_redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_error_breakdown(records: DataFrame) -> DataFrame:
     """Records and distinct keys per first schema problem of the value ('ok' when none)."""
+    texts = records.select("key", bytes_as_text("value").alias("text"))
     return (
-        records.select("key", schema_problem(bytes_as_text("value")).alias("reason"))
+        with_schema_problem(texts, "text", "reason")
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("key").alias("distinct_keys"))
     )

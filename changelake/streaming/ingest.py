@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions.jsontext import lenient_problem
+from changelake.functions.jsontext import with_lenient_problem
 from changelake.functions.records import bytes_as_text, run_date_column
 from changelake.operators.records import RunDate, records_to_lake_rows
 from changelake.schema import LAKE_COLUMNS, PROCESSING_DATE
@@ -128,24 +128,19 @@ def materialize_lake(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-def quarantine_rows(records: DataFrame, run_date: RunDate = None) -> DataFrame:
-    """Records whose value is not a JSON object, with the reason."""
-    value = bytes_as_text("value")
-    return records.select(
+def split_valid_and_quarantined(records: DataFrame, run_date: RunDate = None) -> tuple[DataFrame, DataFrame]:
+    """(lake rows of records whose value is a JSON object, quarantine rows of the others with a reason)."""
+    flagged = with_lenient_problem(records.withColumn("__text", bytes_as_text("value")), "__text", "reason")
+    valid = records_to_lake_rows(flagged.where(F.col("reason").isNull()), run_date)
+    quarantined = flagged.where(F.col("reason").isNotNull()).select(
         "topic",
         "partition",
         "offset",
         bytes_as_text("key").alias("key"),
-        value.alias("value"),
-        lenient_problem(value).alias("reason"),
+        F.col("__text").alias("value"),
+        "reason",
         run_date_column(run_date).alias(PROCESSING_DATE),
-    ).where(F.col("reason").isNotNull())
-
-
-def split_valid_and_quarantined(records: DataFrame, run_date: RunDate = None) -> tuple[DataFrame, DataFrame]:
-    flagged = records.withColumn("__problem", lenient_problem(bytes_as_text("value")))
-    valid = records_to_lake_rows(flagged.where(F.col("__problem").isNull()), run_date)
-    quarantined = quarantine_rows(flagged.where(F.col("__problem").isNotNull()).drop("__problem"), run_date)
+    )
     return valid, quarantined
 
 
