@@ -35,6 +35,12 @@ def folder_row_counts(spark: SparkSession, path: str, column: str = PROCESSING_D
     return files.groupBy(folder.alias("dir"), F.col(column)).agg(F.count(F.lit(1)).alias("rows"))
 
 
+DATE_PARTITIONED_LAYOUT_SQL = """
+SELECT 'processing_date=' || strftime(processing_date, '%Y-%m-%d') AS dir, processing_date, count(*) AS rows
+FROM lake_changes GROUP BY processing_date
+"""
+
+
 def run_date_partitioned_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the lake into an empty folder by processing date; rows per date folder."""
     path = f"{run_folder(spark, 'layout')}/changes"

@@ -74,6 +74,17 @@ def comment_link_targets(lake: DataFrame) -> DataFrame:
     )
 
 
+COMMENT_LINK_TARGETS_SQL = r"""
+WITH raw AS (
+  SELECT wiki, rid, trim(unnest(regexp_extract_all(comment, '\[\[([^\[\]|]+)(?:\|[^\]]*)?\]\]', 1)), ' ') AS t
+  FROM (SELECT wiki, comment, row_number() OVER () AS rid FROM lake_changes
+        WHERE wiki IS NOT NULL AND comment IS NOT NULL)),
+cleaned AS (
+  SELECT wiki, rid, replace(CASE WHEN starts_with(t, ':') THEN substr(t, 2) ELSE t END, '_', ' ') AS target FROM raw)
+SELECT wiki, target, count(*) AS links, count(DISTINCT rid) AS rows FROM cleaned WHERE target <> '' GROUP BY 1, 2
+"""
+
+
 def run_comment_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comment_link_targets(read_table(spark, tables_dir, LAKE_CHANGES))
 

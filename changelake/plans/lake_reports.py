@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.records import instant_of_epoch, utc_date_of_epoch, utc_hour_of_epoch
-from changelake.functions.text import is_ip_address
+from changelake.functions.text import IPV4_PATTERN, IPV6_PATTERN, is_ip_address
 from changelake.operators.joins import join_small
 from changelake.tables import LAKE_CHANGES, SITES, read_table
 
@@ -222,6 +222,16 @@ def distinct_editors_per_wiki_day(lake: DataFrame) -> DataFrame:
     )
 
 
+DISTINCT_EDITORS_PER_WIKI_DAY_SQL = f"""
+SELECT wiki, event_date, count(*) AS editors, count(*) FILTER (WHERE any_bot) AS bot_editors,
+       count(*) FILTER (WHERE regexp_full_match("user", '{IPV4_PATTERN}')
+                           OR regexp_full_match("user", '{IPV6_PATTERN}')) AS anonymous
+FROM (SELECT wiki, {_D_DATE.format('"timestamp"')} AS event_date, "user", coalesce(bool_or(bot), false) AS any_bot
+      FROM lake_changes WHERE wiki IS NOT NULL AND "timestamp" IS NOT NULL AND "user" IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY 1, 2
+"""
+
+
 def run_distinct_editors_per_wiki_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_editors_per_wiki_day(read_table(spark, tables_dir, LAKE_CHANGES))
 
