@@ -167,8 +167,8 @@ def run_edit_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 
-SPIKE_Z = 5.0
-SPIKE_MIN_CHANGES = 5
+SPIKE_Z = 4.0
+SPIKE_MIN_CHANGES = 3
 
 
 def minute_baseline(lake: DataFrame) -> DataFrame:
@@ -197,7 +197,12 @@ def minute_baseline(lake: DataFrame) -> DataFrame:
 
 def activity_spikes(lake: DataFrame, events: DataFrame, z: float = SPIKE_Z,
                     min_changes: int = SPIKE_MIN_CHANGES) -> DataFrame:
-    """Minutes on the topic whose per-site change count departs sharply from the lake's pattern."""
+    """Every active (wiki, minute) on the topic with its expected rate, z-score and spike flag.
+
+    A minute is flagged when its change count departs sharply from the
+    site's learned per-minute pattern for that hour of day: at least ``z``
+    deviations above it and at least ``min_changes`` changes.
+    """
     baseline = minute_baseline(lake)
     current = (
         events.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull())
@@ -216,7 +221,8 @@ def activity_spikes(lake: DataFrame, events: DataFrame, z: float = SPIKE_Z,
         "bot_changes",
         mean.alias("expected"),
         score.alias("z_score"),
-    ).where((F.col("z_score") >= F.lit(z)) & (F.col("changes") >= F.lit(min_changes)))
+        ((score >= F.lit(z)) & (F.col("changes") >= F.lit(min_changes))).alias("spike"),
+    )
 
 
 def run_activity_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
