@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.jsontext import top_level_names, with_schema_problem
 from changelake.functions.records import bytes_as_text, epoch_seconds_of, parse_event
+from changelake.operators.joins import join_small
 from changelake.operators.ordered import with_previous
 from changelake.schema import EVENT_FIELD_NAMES
 from changelake.tables import LAKE_CHANGES, TOPIC_RECORDS, read_table
@@ -68,14 +69,18 @@ def run_offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_skew_report(records: DataFrame, k: int = 5) -> DataFrame:
-    """Per partition, the k keys with the most records and their share of the partition."""
+    """Per partition, the k keys with the most records and their share of the partition.
+
+    Keys are counted with a partial aggregation, ranked with a group limit
+    applied before the shuffle, and joined with per-partition totals (one row
+    per partition), so no task sees all keys of a partition.
+    """
     per_key = records.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("records"))
-    totals = Window.partitionBy("partition")
+    totals = records.groupBy("partition").agg(F.count(F.lit(1)).alias("partition_records"))
     ranked = Window.partitionBy("partition").orderBy(F.col("records").desc(), F.col("key").asc_nulls_last())
+    top = per_key.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     return (
-        per_key.withColumn("partition_records", F.sum("records").over(totals))
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= k)
+        join_small(top, totals, on="partition", how="inner")
         .select(
             "partition",
             "rank",
