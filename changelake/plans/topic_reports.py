@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.jsontext import top_level_names, with_schema_problem
-from changelake.functions.records import bytes_as_text, epoch_seconds_of, parse_event
+from changelake.functions.records import bytes_as_text, epoch_seconds_of, parse_event, utc_date_of_epoch
 from changelake.operators.joins import join_small
 from changelake.operators.ordered import with_previous
 from changelake.schema import EVENT_FIELD_NAMES
@@ -253,3 +253,40 @@ def run_topic_lake_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     return topic_lake_reconciliation(
         read_table(spark, tables_dir, TOPIC_RECORDS), read_table(spark, tables_dir, LAKE_CHANGES)
     )
+
+
+# ---------------------------------------------------------------------------
+
+_SIZE_FIELDS = "wiki STRING, timestamp BIGINT, meta STRUCT<id: STRING>, length STRUCT<old: BIGINT, new: BIGINT>"
+
+
+def page_size_changes(records: DataFrame) -> DataFrame:
+    """Per (wiki, UTC event day): page-size changes from the payloads' ``length.old`` / ``length.new``.
+
+    Each event id counts once (re-sent copies carry the same sizes); records
+    without an id count each. A missing ``length.old`` is a page creation of
+    ``length.new`` bytes.
+    """
+    e = F.from_json(bytes_as_text("value"), _SIZE_FIELDS)
+    rows = records.select(
+        e.getField("wiki").alias("wiki"),
+        e.getField("timestamp").alias("timestamp"),
+        e.getField("meta").getField("id").alias("event_id"),
+        e.getField("length").getField("old").alias("old"),
+        e.getField("length").getField("new").alias("new"),
+    ).where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull() & F.col("new").isNotNull())
+    events = rows.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"]).unionByName(
+        rows.where(F.col("event_id").isNull())
+    )
+    delta = F.col("new") - F.coalesce(F.col("old"), F.lit(0))
+    return events.groupBy("wiki", utc_date_of_epoch("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count_if(F.col("old").isNull()).alias("creations"),
+        F.sum(F.greatest(delta, F.lit(0))).alias("bytes_added"),
+        F.sum(F.greatest(-delta, F.lit(0))).alias("bytes_removed"),
+        F.sum(delta).alias("net_bytes"),
+    )
+
+
+def run_page_size_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_size_changes(read_table(spark, tables_dir, TOPIC_RECORDS))

@@ -53,3 +53,42 @@ def test_feed_resume_position(spark):
         ("a", 0): (7, 3, t + dt.timedelta(minutes=4)),
         ("b", 1): (3, 1, t + dt.timedelta(minutes=4)),
     }
+
+
+def test_page_size_changes_match_brute_force(spark, tables_dir):
+    import json
+    from collections import defaultdict
+
+    from changelake.plans.topic_reports import page_size_changes
+
+    records = read_table(spark, tables_dir, "topic_records")
+    seen, acc = set(), defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in records.where("value IS NOT NULL").select("value").collect():
+        try:
+            doc = json.loads(bytes(r.value).decode("utf-8"))
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        wiki, ts = doc.get("wiki"), doc.get("timestamp")
+        length = doc.get("length") if isinstance(doc.get("length"), dict) else {}
+        new, old = length.get("new"), length.get("old")
+        meta = doc.get("meta") if isinstance(doc.get("meta"), dict) else {}
+        eid = meta.get("id") if isinstance(meta.get("id"), str) else None
+        if not isinstance(wiki, str) or type(ts) is not int or type(new) is not int:
+            continue
+        if eid is not None:
+            if eid in seen:
+                continue
+            seen.add(eid)
+        old = old if type(old) is int else None
+        d = new - (old or 0)
+        a = acc[(wiki, ts // 86400)]
+        a[0] += 1
+        a[1] += old is None
+        a[2] += max(d, 0)
+        a[3] += max(-d, 0)
+        a[4] += d
+    got = {(r.wiki, r.event_date.toordinal() - 719163): [r.edits, r.creations, r.bytes_added, r.bytes_removed,
+                                                         r.net_bytes] for r in page_size_changes(records).collect()}
+    assert got == dict(acc)
