@@ -45,3 +45,11 @@ def test_store_destination_keeps_data_and_checkpoint_apart(spark, small_tables_d
     assert os.listdir(f"{scratch}/store/data") == ["changes"]
     assert os.listdir(f"{scratch}/store/checkpoints") == ["changes"]
     assert {"offsets", "commits"} <= set(os.listdir(f"{scratch}/store/checkpoints/changes"))
+
+
+def test_object_store_settings_hold_no_secrets():
+    from changelake.sinks.store import s3a_settings
+
+    settings = s3a_settings(endpoint="https://objects.example")
+    assert settings["spark.hadoop.fs.s3a.endpoint"] == "https://objects.example"
+    assert not any("secret" in k.lower() or k.lower().endswith("access.key") for k in settings)
