@@ -9,8 +9,6 @@ several folders must change at once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,10 +161,6 @@ def run_lake_compaction(spark: SparkSession, tables_dir: str, target_bytes: int
     return read_lake(spark, path)
 
 
-def max_files_after_compaction(folder_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
-    return math.ceil(folder_bytes / target_bytes) + 1
-
-
 # ---------------------------------------------------------------------------
 
 
