@@ -10,14 +10,17 @@ from changelake.functions.text import html_to_text, is_nfc, iso_instant, link_ta
 from changelake.operators.ordered import with_previous
 from changelake.tables import LAKE_CHANGES, read_table
 
-DAY_SECONDS = 86400
+# A page's changes are ordered within one-hour buckets, so even a page holding a large share of
+# all changes on one day is spread over many tasks; bucket boundaries are repaired from a
+# per-(page, hour) summary.
+BUCKET_SECONDS = 3600
 
 
 def page_edit_intervals(lake: DataFrame) -> DataFrame:
     """For each distinct (page, event id, time): the previous change's time on that page and the gap.
 
-    A page's changes are cut into days, so a page holding a large share of all
-    changes is still spread over many tasks.
+    A page's changes are cut into hours, so a page holding a large share of
+    all changes is still spread over many tasks.
     """
     changes = (
         lake.where(F.col("title_url").isNotNull() & F.col("timestamp").isNotNull())
@@ -28,7 +31,7 @@ def page_edit_intervals(lake: DataFrame) -> DataFrame:
         changes,
         keys=["title_url"],
         order=["timestamp", "meta_id"],
-        bucket=F.floor(F.col("timestamp") / F.lit(DAY_SECONDS)),
+        bucket=F.floor(F.col("timestamp") / F.lit(BUCKET_SECONDS)),
     )
     prev_ts = F.col("prev.timestamp")
     return with_prev.select(
