@@ -18,42 +18,78 @@ from changelake.tables import LAKE_CHANGES, read_table
 MAX_ROUNDS = 200
 
 
-def editor_page_components(lake: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of the bipartite editor-page graph, named by their smallest page URL.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.join(smallest, "a").where(F.col("b") > F.col("a")).select(
+        F.col("b").alias("a"), F.col("m").alias("b")
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them (edges point larger -> smaller)."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    joined = edges.join(smallest, "a")
+    return (
+        joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
+        .unionByName(smallest.select("a", F.col("m").alias("b")))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
 
-    Labels spread by alternating minimum steps (page -> editor -> page)
-    until no page label changes.
+def connected_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """For an undirected edge list (a, b), each non-root node ``a`` with its component's smallest node ``b``.
+
+    Alternates large-star and small-star steps until the edge set stops
+    changing; every step is a grouped minimum and a join, so a hub node is
+    reduced per task, and each round is checkpointed.
     """
-    edges = (
-        lake.where(F.col("user").isNotNull() & F.col("title_url").isNotNull())
-        .select("user", F.col("title_url").alias("page"))
+    current = (
+        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .where(F.col("a") != F.col("b"))
         .distinct()
         .checkpoint()
     )
-    pages = edges.select("page").distinct().withColumn("label", F.col("page")).checkpoint()
-    users = None
     for _ in range(max_rounds):
-        users = edges.join(pages, "page").groupBy("user").agg(F.min("label").alias("label")).checkpoint()
-        reached = edges.join(users, "user").groupBy("page").agg(F.min("label").alias("reached"))
-        updated = (
-            pages.join(reached, "page", "left")
-            .select(
-                "page",
-                F.col("label").alias("old"),
-                F.least("label", F.coalesce("reached", "label")).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        pages = updated.select("page", "label")
-        if changed == 0:
+        nxt = _small_star(_large_star(current)).checkpoint()
+        unchanged = nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0
+        current = nxt
+        if unchanged:
             break
-    sizes_users = users.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    sizes_pages = pages.groupBy("label").agg(F.count(F.lit(1)).alias("component_pages"))
+    return current
+
+
+def editor_page_components(lake: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Connected components of the bipartite editor-page graph, named by their smallest page URL.
+
+    Pages are ordered before editors, so each component's smallest node, its
+    root, is its smallest page URL.
+    """
+    links = (
+        lake.where(F.col("user").isNotNull() & F.col("title_url").isNotNull())
+        .select(F.concat(F.lit("1"), "user").alias("a"), F.concat(F.lit("0"), "title_url").alias("b"))
+        .distinct()
+    )
+    roots = connected_roots(links, max_rounds)
+    nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    labelled = nodes.join(roots.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("root")
+    )
+    sizes = labelled.groupBy("root").agg(
+        F.count_if(F.col("node").startswith("1")).alias("component_users"),
+        F.count_if(F.col("node").startswith("0")).alias("component_pages"),
+    )
     return (
-        users.join(sizes_users, "label")
-        .join(sizes_pages, "label")
-        .select("user", F.col("label").alias("component"), "component_users", "component_pages")
+        labelled.where(F.col("node").startswith("1"))
+        .join(sizes, "root")
+        .select(
+            F.substring("node", 2, 1 << 30).alias("user"),
+            F.substring("root", 2, 1 << 30).alias("component"),
+            "component_users",
+            "component_pages",
+        )
     )
 
 

@@ -144,3 +144,13 @@ def test_near_duplicates_against_brute_force(spark):
     assert high and sum(k in got for k in high) >= 0.95 * len(high)
     for k, s in got.items():
         assert abs(s - exact[k]) < 1e-12 and s >= 0.6
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up chain: editor i edited pages i and i+1, so all 40 editors form one component.
+    rows = [(f"user{i:02d}", f"https://x/wiki/P{j:02d}") for i in range(40) for j in (i, i + 1)]
+    rows.append(("loner", "https://x/wiki/Q"))
+    lake = spark.createDataFrame(rows, "user string, title_url string")
+    got = {r.user: (r.component, r.component_users, r.component_pages) for r in editor_page_components(lake).collect()}
+    assert got["loner"] == ("https://x/wiki/Q", 1, 1)
+    assert {v for k, v in got.items() if k != "loner"} == {("https://x/wiki/P00", 40, 41)}
