@@ -70,6 +70,22 @@ def dedup_lake(lake: DataFrame) -> DataFrame:
     return keyed.unionByName(unkeyed)
 
 
+LAKE_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY meta.id
+    ORDER BY processing_date, schema_uri NULLS FIRST, meta NULLS FIRST, bot NULLS FIRST, comment NULLS FIRST,
+             id NULLS FIRST, namespace NULLS FIRST, notify_url NULLS FIRST, parsedcomment NULLS FIRST,
+             server_name NULLS FIRST, server_script_path NULLS FIRST, server_url NULLS FIRST,
+             "timestamp" NULLS FIRST, title NULLS FIRST, title_url NULLS FIRST, type NULLS FIRST,
+             "user" NULLS FIRST, wiki NULLS FIRST) AS rn
+  FROM lake_changes WHERE meta.id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT DISTINCT * FROM lake_changes WHERE meta IS NULL OR meta.id IS NULL
+"""
+
+
 def run_lake_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the deduplicated lake, partitioned by processing date, and read it back."""
     path = f"{run_folder(spark, 'dedup')}/changes"
@@ -155,6 +171,12 @@ def compact_lake(spark: SparkSession, path: str, target_bytes: int = DEFAULT_TAR
     overwrite_partitions(rewritten, path)
 
 
+# Compaction and streaming the lake change file layout only: the rows read back are the lake's own.
+LAKE_ROWS_UNCHANGED_SQL = """
+SELECT * FROM lake_changes
+"""
+
+
 def run_lake_compaction(spark: SparkSession, tables_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     path = materialize_lake(spark, tables_dir)
     compact_lake(spark, path, target_bytes)
@@ -172,6 +194,14 @@ def with_event_date(lake: DataFrame) -> DataFrame:
     )
 
 
+REFILE_BY_EVENT_DATE_SQL = r"""
+SELECT *, coalesce(DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER),
+                   CASE WHEN regexp_full_match(substr(meta.dt, 1, 10), '\d{4}-\d{2}-\d{2}')
+                        THEN CAST(try_strptime(substr(meta.dt, 1, 10), '%Y-%m-%d') AS DATE) END) AS event_date
+FROM lake_changes
+"""
+
+
 def run_refile_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the lake into a new table partitioned by event date; read it back."""
     path = f"{run_folder(spark, 'refile')}/changes_by_event_date"

@@ -381,6 +381,11 @@ def run_bot_human_split(spark: SparkSession, tables_dir: str, run_date: RunDate
 # ---------------------------------------------------------------------------
 
 
+TOPIC_SINK_SQL = """
+SELECT key, value, 'changes_mirror' AS topic FROM topic_records
+"""
+
+
 def run_topic_sink(spark: SparkSession, tables_dir: str, target: str = "changes_mirror") -> DataFrame:
     """Mirror every record of the change topic into ``target``; read the target topic back."""
     run = run_folder(spark, "topic_sink")

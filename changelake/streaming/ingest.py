@@ -199,6 +199,11 @@ def run_ingest_with_quarantine(spark: SparkSession, tables_dir: str, run_date: R
     return spark.read.parquet(f"{run}/data/quarantine").select(*QUARANTINE_COLUMNS)
 
 
+TOPIC_SOURCE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_records WHERE topic = 'changes'
+"""
+
+
 def run_topic_source(spark: SparkSession, tables_dir: str, topic: str = "changes") -> DataFrame:
     """Read the subscribed topic as a stream from its earliest record; return the envelopes."""
     run = run_folder(spark, "topic_source")
