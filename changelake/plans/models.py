@@ -11,10 +11,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.text import is_ip_address
+from changelake.operators.joins import join_small
 from changelake.operators.records import typed_events
 from changelake.tables import LAKE_CHANGES, TOPIC_RECORDS, read_table
 
@@ -122,42 +123,30 @@ def _hour_span(lake: DataFrame) -> tuple[int, int] | None:
 def edit_volume_forecast(lake: DataFrame) -> DataFrame:
     """Forecast each site's hourly changes for the week after the lake's last event hour.
 
-    The forecast of an hour is the site's mean count in that hour of the week
-    over the history (hours without changes count as zero), scaled by the
-    site's last week against its average week.
+    The forecast of an hour is the site's mean hourly rate over the history
+    times the share of all sites' changes that fall in that hour of the day
+    (times 24). Pooling the daily shape over sites keeps the estimate steady
+    for sites with few changes per hour, where a per-site hour-of-week mean
+    would mostly repeat noise.
     """
     span = _hour_span(lake)
     if span is None:
         return lake.sparkSession.createDataFrame([], "wiki STRING, hour TIMESTAMP, forecast DOUBLE")
     first, last = span
-    weeks = (last - first + 1) / WEEK_HOURS
-    hourly = (
-        lake.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("wiki", F.floor(F.col("timestamp") / 3600).alias("h"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("how", F.pmod(F.col("h"), F.lit(WEEK_HOURS)))
-    )
-    # Number of times each hour of the week occurs in [first, last].
-    occurrences = F.floor((F.lit(last) - F.col("how")) / WEEK_HOURS) - F.floor(
-        (F.lit(first - 1) - F.col("how")) / WEEK_HOURS
-    )
-    profile = hourly.groupBy("wiki", "how").agg(F.sum("n").alias("total")).withColumn(
-        "mean", F.col("total") / occurrences
-    )
-    level = hourly.groupBy("wiki").agg(
-        F.sum(F.when(F.col("h") > last - WEEK_HOURS, F.col("n")).otherwise(0)).alias("recent"),
-        F.sum("n").alias("all"),
-    ).select(
-        "wiki",
-        F.when(F.col("all") > 0, F.least(F.lit(2.0), F.greatest(F.lit(0.5),
-               F.col("recent") / (F.col("all") / F.lit(max(weeks, 1.0)))))).otherwise(F.lit(1.0)).alias("level"),
+    hours = float(last - first + 1)
+    timed = lake.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "wiki", F.floor(F.col("timestamp") / 3600).alias("h")
     )
-    grid = level.select("wiki", "level", F.explode(F.sequence(F.lit(last + 1), F.lit(last + WEEK_HOURS))).alias("h"))
-    grid = grid.withColumn("how", F.pmod(F.col("h"), F.lit(WEEK_HOURS)))
-    return grid.join(profile.select("wiki", "how", "mean"), ["wiki", "how"], "left").select(
+    rates = timed.groupBy("wiki").agg((F.count(F.lit(1)) / F.lit(hours)).alias("rate"))
+    by_hour = timed.groupBy(F.pmod(F.col("h"), F.lit(24)).alias("hod")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    shape = by_hour.select("hod", (F.col("n") * F.lit(24.0) / total).alias("shape"))
+    grid = rates.select("wiki", "rate", F.explode(F.sequence(F.lit(last + 1), F.lit(last + WEEK_HOURS))).alias("h"))
+    grid = grid.withColumn("hod", F.pmod(F.col("h"), F.lit(24)))
+    return join_small(grid, shape, on="hod", how="left").select(
         "wiki",
         F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
-        (F.coalesce(F.col("mean"), F.lit(0.0)) * F.col("level")).alias("forecast"),
+        (F.col("rate") * F.coalesce(F.col("shape"), F.lit(0.0))).alias("forecast"),
     )
 
 

@@ -92,3 +92,21 @@ def test_page_size_changes_match_brute_force(spark, tables_dir):
     got = {(r.wiki, r.event_date.toordinal() - 719163): [r.edits, r.creations, r.bytes_added, r.bytes_removed,
                                                          r.net_bytes] for r in page_size_changes(records).collect()}
     assert got == dict(acc)
+
+
+def test_forecast_beats_zero_on_held_out_week(spark, tables_dir):
+    from collections import Counter
+
+    lake = read_table(spark, tables_dir, "lake_changes").where("wiki IS NOT NULL AND timestamp IS NOT NULL")
+    last_hour = lake.agg(F.max(F.floor(F.col("timestamp") / 3600))).first()[0]
+    cutoff = (last_hour - 167) * 3600
+    history = lake.where(F.col("timestamp") < cutoff)
+    actual = Counter((r.wiki, r.timestamp // 3600) for r in lake.where(F.col("timestamp") >= cutoff).collect())
+    fc = {(r.wiki, int(r.hour.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600): r.forecast
+          for r in edit_volume_forecast(history).collect()}
+    keys = set(fc) | set(actual)
+    # The forecast estimates expected counts, so it is judged by squared error.
+    err = sum((fc.get(k, 0.0) - actual.get(k, 0)) ** 2 for k in keys)
+    zero_err = sum(v * v for v in actual.values())
+    assert err < zero_err
+    assert abs(sum(fc.values()) - sum(actual.values())) <= 0.35 * sum(actual.values())
