@@ -175,4 +175,5 @@ def comment_link_rank(lake: DataFrame) -> DataFrame:
 
 
 def run_comment_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of pages in the graph of links that edit summaries make from the changed page."""
     return comment_link_rank(read_table(spark, tables_dir, LAKE_CHANGES))

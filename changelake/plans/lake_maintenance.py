@@ -136,6 +136,7 @@ def records_to_lake_rows_from_events(events: DataFrame, run_date: RunDate = None
 
 
 def run_lake_upsert_merge(spark: SparkSession, tables_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Merge the topic's latest event per id into a copy of the lake; read the merged lake back."""
     lake_path = materialize_lake(spark, tables_dir)
     return upsert_merge(spark, lake_path, read_table(spark, tables_dir, TOPIC_RECORDS), run_date)
 
@@ -178,6 +179,7 @@ SELECT * FROM lake_changes
 
 
 def run_lake_compaction(spark: SparkSession, tables_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
+    """Compact each date folder of a copy of the lake; read the compacted lake back."""
     path = materialize_lake(spark, tables_dir)
     compact_lake(spark, path, target_bytes)
     return read_lake(spark, path)

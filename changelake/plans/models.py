@@ -215,6 +215,7 @@ def activity_spikes(lake: DataFrame, events: DataFrame, z: float = SPIKE_Z,
 
 
 def run_activity_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic minutes per site with their expected rate from the lake, z-score and spike flag."""
     return activity_spikes(
         read_table(spark, tables_dir, LAKE_CHANGES), typed_events(read_table(spark, tables_dir, TOPIC_RECORDS))
     )

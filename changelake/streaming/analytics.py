@@ -142,6 +142,7 @@ def sliding_rates(events: DataFrame) -> DataFrame:
 
 
 def run_sliding_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute windows sliding every minute per site from the topic stream, kept in a result table."""
     run = run_folder(spark, "sliding_rates")
     rates = sliding_rates(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
     run_to_end(start_merged_aggregation(
@@ -167,6 +168,7 @@ def daily_summary(events: DataFrame) -> DataFrame:
 
 
 def run_daily_wiki_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-site summary from the topic stream, merged in place batch by batch."""
     run = run_folder(spark, "daily_summary")
     summary = daily_summary(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
     run_to_end(start_merged_aggregation(
@@ -284,6 +286,7 @@ def dedup_by_event_id(records: DataFrame) -> DataFrame:
 
 
 def run_stream_dedup_by_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic stream without copies re-sent within an hour; returns the kept records."""
     run = run_folder(spark, "dedup_stream")
     kept = dedup_by_event_id(stream_table(spark, tables_dir, TOPIC_RECORDS))
     run_to_end(start_parquet_append(kept, f"{run}/data/kept", f"{run}/checkpoints/kept", partition_by=None,
@@ -314,6 +317,7 @@ def late_dropping_counts(events: DataFrame, allowed_delay: str = ALLOWED_DELAY)
 
 
 def run_late_dropping_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-site minute counts with a watermark; records later than the allowed delay are dropped."""
     run = run_folder(spark, "late_dropping")
     counts = late_dropping_counts(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
     run_to_end(start_parquet_append(counts, f"{run}/data/counts", f"{run}/checkpoints/counts", partition_by=None,
@@ -332,6 +336,7 @@ def new_pages(events: DataFrame) -> DataFrame:
 
 
 def run_new_page_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page creations split off the topic stream into their own table."""
     run = run_folder(spark, "new_pages")
     feed = new_pages(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
     run_to_end(start_parquet_append(feed, f"{run}/data/new_pages", f"{run}/checkpoints/new_pages",
@@ -368,6 +373,7 @@ def start_bot_human_split(
 
 
 def run_bot_human_split(spark: SparkSession, tables_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Route the topic stream into bot, human and unknown lake tables; returns each record's route."""
     run = run_folder(spark, "routes")
     records = stream_table(spark, tables_dir, TOPIC_RECORDS)
     run_to_end(start_bot_human_split(records, f"{run}/data", f"{run}/checkpoints/routes", run_date, AVAILABLE_NOW))
