@@ -455,3 +455,59 @@ LEFT JOIN sites s ON c.wiki = s.wiki
 
 def run_site_field_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_field_consistency(read_table(spark, tables_dir, LAKE_CHANGES), read_table(spark, tables_dir, SITES))
+
+
+# ---------------------------------------------------------------------------
+
+WEEK_DAYS = 7
+
+
+def editor_retention(lake: DataFrame) -> DataFrame:
+    """Weekly cohorts of new editors per site and how many are active again N weeks later.
+
+    Weeks are 7-day blocks of UTC days counted from 1970-01-01 (a Thursday).
+    One row per (wiki, cohort week, weeks since) where some cohort member was
+    active: cohort_editors = editors whose first change on the site falls in
+    the cohort week; active_editors = those of them with a change in the week
+    ``weeks_since`` later (0 = the cohort week itself, so it equals the cohort).
+    """
+    week = F.floor(F.col("timestamp") / F.lit(86400 * WEEK_DAYS)).cast("bigint")
+    active = (
+        lake.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull() & F.col("user").isNotNull())
+        .select("wiki", "user", week.alias("week"))
+        .distinct()
+    )
+    first = active.groupBy("wiki", "user").agg(F.min("week").alias("cohort"))
+    sizes = first.groupBy("wiki", "cohort").agg(F.count(F.lit(1)).alias("cohort_editors"))
+    returns = (
+        active.join(first, ["wiki", "user"])
+        .groupBy("wiki", "cohort", (F.col("week") - F.col("cohort")).alias("weeks_since"))
+        .agg(F.count(F.lit(1)).alias("active_editors"))
+    )
+    return returns.join(sizes, ["wiki", "cohort"]).select(
+        "wiki",
+        F.date_from_unix_date((F.col("cohort") * WEEK_DAYS).cast("int")).alias("cohort_start"),
+        F.col("weeks_since").cast("int").alias("weeks_since"),
+        "cohort_editors",
+        "active_editors",
+        (F.col("active_editors") / F.col("cohort_editors")).alias("retention"),
+    )
+
+
+EDITOR_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT wiki, "user", CAST(floor("timestamp" / (86400 * 7)) AS BIGINT) AS week
+  FROM lake_changes WHERE wiki IS NOT NULL AND "timestamp" IS NOT NULL AND "user" IS NOT NULL),
+first AS (SELECT wiki, "user", min(week) AS cohort FROM active GROUP BY 1, 2),
+sizes AS (SELECT wiki, cohort, count(*) AS cohort_editors FROM first GROUP BY 1, 2)
+SELECT a.wiki, DATE '1970-01-01' + CAST(f.cohort * 7 AS INTEGER) AS cohort_start,
+       CAST(a.week - f.cohort AS INTEGER) AS weeks_since, s.cohort_editors, count(*) AS active_editors,
+       count(*) / s.cohort_editors AS retention
+FROM active a JOIN first f USING (wiki, "user") JOIN sizes s ON s.wiki = a.wiki AND s.cohort = f.cohort
+GROUP BY a.wiki, f.cohort, a.week - f.cohort, s.cohort_editors
+"""
+
+
+def run_editor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new-editor cohorts per site and their activity in later weeks."""
+    return editor_retention(read_table(spark, tables_dir, LAKE_CHANGES))

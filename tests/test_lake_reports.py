@@ -17,6 +17,7 @@ CASES = [
     (lr.run_schema_version_counts, lr.SCHEMA_VERSION_COUNTS_SQL),
     (lr.run_multi_dim_rollup, lr.MULTI_DIM_ROLLUP_SQL),
     (lr.run_site_field_consistency, lr.SITE_FIELD_CONSISTENCY_SQL),
+    (lr.run_editor_retention, lr.EDITOR_RETENTION_SQL),
 ]
 
 
