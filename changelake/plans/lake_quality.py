@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.records import instant_of_epoch
@@ -149,3 +149,83 @@ def time_field_consistency(lake: DataFrame) -> DataFrame:
 
 def run_time_field_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_field_consistency(read_table(spark, tables_dir, LAKE_CHANGES))
+
+
+# ---------------------------------------------------------------------------
+
+# Summary text the wiki writes for a rollback: "Reverted edits by [[Special:Contributions/NAME|NAME]] ...".
+REVERT_PATTERN = r"^Reverted edits by \[\[Special:Contributions/([^|\]]+)"
+
+
+def revert_report(lake: DataFrame) -> DataFrame:
+    """Rollbacks found in edit summaries, each with the reverted editor's last earlier change to the page.
+
+    One row per lake row whose comment starts with a rollback summary and
+    whose wiki, title_url and timestamp are set: wiki, title_url, reverting
+    user, reverted_user, revert_time, reverted_time = the latest change by
+    reverted_user to the same page at or before the revert (null if none),
+    delay_seconds between them. The latest earlier change is a running maximum
+    within each (page, editor, day), carried over from earlier days through a
+    per-day summary, so one busy page and editor never sit in a single task.
+    """
+    base = lake.where(F.col("wiki").isNotNull() & F.col("title_url").isNotNull() & F.col("timestamp").isNotNull())
+    reverts = base.select(
+        "wiki", "title_url", "user", F.regexp_extract("comment", REVERT_PATTERN, 1).alias("reverted_user"),
+        "timestamp",
+    ).where(F.col("reverted_user") != "")
+    edits = base.where(F.col("user").isNotNull()).select("wiki", "title_url", "user", "timestamp")
+    keys = ["wiki", "title_url", "editor"]
+    timeline = edits.select(
+        "wiki", "title_url", F.col("user").alias("editor"), "timestamp", F.lit(None).cast("string").alias("reverter"),
+        F.lit(False).alias("is_revert"),
+    ).unionByName(
+        reverts.select(
+            "wiki", "title_url", F.col("reverted_user").alias("editor"), "timestamp",
+            F.col("user").alias("reverter"), F.lit(True).alias("is_revert"),
+        )
+    ).withColumn("day", F.floor(F.col("timestamp") / F.lit(86400)))
+    edit_ts = F.when(~F.col("is_revert"), F.col("timestamp"))
+    in_day = Window.partitionBy(*keys, "day").orderBy("timestamp", "is_revert").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    per_day = timeline.groupBy(*keys, "day").agg(F.max(edit_ts).alias("day_last"))
+    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(*keys, "day", F.max("day_last").over(earlier_days).alias("carried"))
+    found = (
+        timeline.withColumn("same_day", F.max(edit_ts).over(in_day))
+        .where("is_revert")
+        .join(carry, [*keys, "day"], "left")
+        .withColumn("reverted_ts", F.coalesce("same_day", "carried"))
+    )
+    return found.select(
+        "wiki",
+        "title_url",
+        F.col("reverter").alias("user"),
+        F.col("editor").alias("reverted_user"),
+        instant_of_epoch("timestamp").alias("revert_time"),
+        instant_of_epoch("reverted_ts").alias("reverted_time"),
+        (F.col("timestamp") - F.col("reverted_ts")).alias("delay_seconds"),
+    )
+
+
+REVERT_REPORT_SQL = r"""
+WITH base AS (SELECT * FROM lake_changes WHERE wiki IS NOT NULL AND title_url IS NOT NULL AND "timestamp" IS NOT NULL),
+reverts AS (
+  SELECT wiki, title_url, "user", regexp_extract(comment, '^Reverted edits by \[\[Special:Contributions/([^|\]]+)', 1)
+         AS reverted_user, "timestamp" FROM base),
+hits AS (SELECT * FROM reverts WHERE reverted_user <> ''),
+matched AS (
+  SELECT h.wiki, h.title_url, h."user", h.reverted_user, h."timestamp",
+         (SELECT max(e."timestamp") FROM base e
+          WHERE e.wiki = h.wiki AND e.title_url = h.title_url AND e."user" = h.reverted_user
+            AND e."timestamp" <= h."timestamp") AS reverted_ts
+  FROM hits h)
+SELECT wiki, title_url, "user", reverted_user, to_timestamp("timestamp") AS revert_time,
+       to_timestamp(reverted_ts) AS reverted_time, "timestamp" - reverted_ts AS delay_seconds
+FROM matched
+"""
+
+
+def run_revert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollbacks in edit summaries with the reverted editor's last earlier change to the page."""
+    return revert_report(read_table(spark, tables_dir, LAKE_CHANGES))
