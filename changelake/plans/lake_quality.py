@@ -163,7 +163,7 @@ def revert_report(lake: DataFrame) -> DataFrame:
     One row per lake row whose comment starts with a rollback summary and
     whose wiki, title_url and timestamp are set: wiki, title_url, reverting
     user, reverted_user, revert_time, reverted_time = the latest change by
-    reverted_user to the same page at or before the revert (null if none),
+    reverted_user to the same page before the revert (null if none),
     delay_seconds between them. The latest earlier change is a running maximum
     within each (page, editor, day), carried over from earlier days through a
     per-day summary, so one busy page and editor never sit in a single task.
@@ -185,9 +185,7 @@ def revert_report(lake: DataFrame) -> DataFrame:
         )
     ).withColumn("day", F.floor(F.col("timestamp") / F.lit(86400)))
     edit_ts = F.when(~F.col("is_revert"), F.col("timestamp"))
-    in_day = Window.partitionBy(*keys, "day").orderBy("timestamp", "is_revert").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    in_day = Window.partitionBy(*keys, "day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
     per_day = timeline.groupBy(*keys, "day").agg(F.max(edit_ts).alias("day_last"))
     earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select(*keys, "day", F.max("day_last").over(earlier_days).alias("carried"))
@@ -218,7 +216,7 @@ matched AS (
   SELECT h.wiki, h.title_url, h."user", h.reverted_user, h."timestamp",
          (SELECT max(e."timestamp") FROM base e
           WHERE e.wiki = h.wiki AND e.title_url = h.title_url AND e."user" = h.reverted_user
-            AND e."timestamp" <= h."timestamp") AS reverted_ts
+            AND e."timestamp" < h."timestamp") AS reverted_ts
   FROM hits h)
 SELECT wiki, title_url, "user", reverted_user, to_timestamp("timestamp") AS revert_time,
        to_timestamp(reverted_ts) AS reverted_time, "timestamp" - reverted_ts AS delay_seconds
