@@ -11,6 +11,8 @@ idempotent and a restart neither loses nor double-counts a batch.
 
 from __future__ import annotations
 
+import bisect
+
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -247,11 +249,13 @@ def _decide_copies(key, batches, state: GroupState):
     rows = rows.assign(_us=rows["record_us"].astype("int64")).sort_values(["_us", "partition", "offset"])
     keep = []
     horizon = DEDUP_HORIZON_SECONDS * 1_000_000
+    seen.sort()
     for us, p, o in zip(rows["_us"], rows["partition"], rows["offset"]):
         me = (int(us), int(p), int(o))
-        dropped = any(s < me and me[0] - s[0] <= horizon for s in seen)
-        keep.append(not dropped)
-        seen.append(me)
+        # Only the closest earlier copy matters: if it is more than an hour older, all earlier ones are.
+        i = bisect.bisect_left(seen, me)
+        keep.append(not (i > 0 and me[0] - seen[i - 1][0] <= horizon))
+        bisect.insort(seen, me)
     newest = max(s[0] for s in seen)
     seen = sorted(s for s in seen if newest - s[0] <= 2 * horizon)
     state.update((",".join(f"{a}:{b}:{c}" for a, b, c in seen),))
