@@ -2,16 +2,19 @@
 
 Aggregations run in Structured Streaming's state store, keyed by their
 grouping columns, and survive restarts through the checkpoint. Results that
-must never lose a late record run without a watermark in update (or, for
-session windows, complete) mode; each micro-batch's changed rows are merged
-into a result table partitioned by day, rewriting only the days it touched.
-A replayed batch re-emits the same full aggregates, so the merge is
-idempotent and a restart neither loses nor double-counts a batch.
+must never lose a late record run without a watermark in update mode; each
+micro-batch's changed rows are merged into a result table partitioned by day
+(or, for editor sessions, by a hash bucket of the editor), rewriting only
+the partitions it touched. A replayed batch re-emits the same full values,
+so the merge is idempotent and a restart neither loses nor double-counts a
+batch. Editor sessions are kept per editor in ``applyInPandasWithState``,
+since a late change can bridge two stored sessions.
 """
 
 from __future__ import annotations
 
 import bisect
+import json
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from changelake.functions.records import bytes_as_text, instant_of_epoch, utc_date_of_epoch
 from changelake.functions.shipping import ship_by_value
@@ -211,20 +214,101 @@ def user_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+SESSION_GAP_SECONDS = 1800
+SESSION_BUCKETS = 256
+_SESSION_STATE = StructType([StructField("sessions", StringType())])
+_SESSION_OUT = StructType(
+    [
+        StructField("user", StringType()),
+        StructField("start", LongType()),
+        StructField("last", LongType()),
+        StructField("changes", LongType()),
+        StructField("wikis", LongType()),
+        StructField("bot", BooleanType()),
+    ]
+)
+
+
+def merge_sessions(sessions: list[list], gap: int = SESSION_GAP_SECONDS) -> list[list]:
+    """Merge [start, last, changes, wikis, bot] sessions whose gap is at most ``gap`` seconds."""
+    merged: list[list] = []
+    for s in sorted(sessions, key=lambda s: (s[0], s[1])):
+        if merged and s[0] - merged[-1][1] <= gap:
+            m = merged[-1]
+            m[1] = max(m[1], s[1])
+            m[2] += s[2]
+            m[3] = sorted(set(m[3]) | set(s[3]))
+            m[4] = m[4] or s[4]
+        else:
+            merged.append([s[0], s[1], s[2], sorted(set(s[3])), s[4]])
+    return merged
+
+
+def _update_sessions(key, batches, state: GroupState):
+    """Fold a batch of an editor's changes into their stored sessions; emit the editor's full session list."""
+    sessions = json.loads(state.get[0]) if state.exists else []
+    for batch in batches:
+        for ts, wiki, bot in zip(batch["timestamp"], batch["wiki"], batch["bot"]):
+            wikis = [] if wiki is None or pd.isna(wiki) else [str(wiki)]
+            is_bot = False if bot is None or pd.isna(bot) else bool(bot)
+            sessions.append([int(ts), int(ts), 1, wikis, is_bot])
+    sessions = merge_sessions(sessions)
+    state.update((json.dumps(sessions),))
+    yield pd.DataFrame(
+        {
+            "user": [key[0]] * len(sessions),
+            "start": [s[0] for s in sessions],
+            "last": [s[1] for s in sessions],
+            "changes": [s[2] for s in sessions],
+            "wikis": [len(s[3]) for s in sessions],
+            "bot": [s[4] for s in sessions],
+        }
+    )
+
+
+def incremental_sessions(events: DataFrame) -> DataFrame:
+    """Per batch: the full session list of every editor with new changes, from sessions kept in state.
+
+    A change may extend a session, start one, or bridge two, however late it
+    arrives; only editors touched by the batch are recomputed and emitted.
+    """
+    changes = events.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "user", "timestamp", "wiki", "bot"
+    )
+    return changes.groupBy("user").applyInPandasWithState(
+        _update_sessions, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _session_rows(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "user",
+        F.timestamp_seconds("start").alias("session_start"),
+        F.timestamp_seconds(F.col("last") + F.lit(SESSION_GAP_SECONDS)).alias("session_end"),
+        "changes",
+        "wikis",
+        "bot",
+        F.pmod(F.xxhash64("user"), F.lit(SESSION_BUCKETS)).alias("user_bucket"),
+    )
+
+
+def start_user_sessions(events: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None):
+    """Keep a session table current: each batch replaces the sessions of the editors it touched."""
+    writer = (
+        incremental_sessions(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _id: merge_by_key(_session_rows(batch), path, ["user"], "user_bucket"))
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return with_trigger(writer, trigger).start()
+
+
 def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions per editor from the topic stream; the complete result table is rewritten per batch."""
+    """Sessions per editor from the topic stream, kept in a table updated editor by editor."""
     run = run_folder(spark, "sessions")
-    sessions = user_sessions(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
-    path = f"{run}/data/sessions"
-    query = (
-        sessions.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, _id: batch.write.mode("overwrite").parquet(path))
-        .option("checkpointLocation", f"{run}/checkpoints/sessions")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    return _read_result(spark, path, SESSION_COLUMNS)
+    events = _events(stream_table(spark, tables_dir, TOPIC_RECORDS))
+    run_to_end(start_user_sessions(events, f"{run}/data/sessions", f"{run}/checkpoints/sessions", AVAILABLE_NOW))
+    return _read_result(spark, f"{run}/data/sessions", SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

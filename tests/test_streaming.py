@@ -142,3 +142,25 @@ def test_bot_human_split_routes_every_record(spark, tables_dir):
     bots = typed_events(topic).groupBy("bot").count().collect()
     want = {{True: "bot", False: "human", None: "unknown"}[r.bot]: r["count"] for r in bots}
     assert {r.route: r["count"] for r in routes.groupBy("route").count().collect()} == want
+
+
+def test_incremental_sessions_match_brute_force_across_arrivals(spark, tables_dir, scratch):
+    topic = read_table(spark, tables_dir, "topic_records")
+    events = typed_events(topic)
+    rows = events.where("user IS NOT NULL AND timestamp IS NOT NULL").select("user", "timestamp", "wiki", "bot").collect()
+    want = _brute_sessions(rows)
+    landing = f"{scratch}/landing"
+    # Arrival order is unrelated to event time, so later arrivals extend and bridge stored sessions.
+    topic.where(F.col("offset") % 2 == 0).write.parquet(f"{landing}/a1")
+    for arrival in ("a2", None):
+        q = analytics.start_user_sessions(analytics._events(topic_file_stream(spark, landing)), f"{scratch}/out",
+                                          f"{scratch}/ck", AVAILABLE_NOW)
+        run_to_end(q)
+        if arrival:
+            topic.where(F.col("offset") % 2 == 1).write.parquet(f"{landing}/{arrival}")
+    got = {
+        (r.user, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp()),
+         int(r.session_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.changes, r.wikis, r.bot)
+        for r in spark.read.parquet(f"{scratch}/out").collect()
+    }
+    assert got == want
