@@ -40,15 +40,20 @@ FEATURES = [
 
 
 def account_features(events: DataFrame) -> DataFrame:
-    """Per account: activity, mix of change types, summaries and naming features."""
+    """Per account: activity, mix of change types, summaries and naming features.
+
+    Distinct counts are HyperLogLog++ estimates: a feature needs no exact
+    count, and the estimates aggregate in one pass instead of expanding the
+    rows once per distinct column.
+    """
     hour = F.floor(F.col("timestamp") / F.lit(3600))
     return (
         events.where(F.col("user").isNotNull())
         .groupBy("user")
         .agg(
             F.count(F.lit(1)).alias("changes"),
-            F.countDistinct("wiki").alias("wikis"),
-            F.countDistinct("title_url").alias("pages"),
+            F.approx_count_distinct("wiki").alias("wikis"),
+            F.approx_count_distinct("title_url").alias("pages"),
             F.avg((F.col("type") == "edit").cast("double")).alias("share_edit"),
             F.avg((F.col("type") == "new").cast("double")).alias("share_new"),
             F.avg((F.col("type") == "log").cast("double")).alias("share_log"),
@@ -56,7 +61,7 @@ def account_features(events: DataFrame) -> DataFrame:
             F.avg((F.coalesce(F.length("comment"), F.lit(0)) == 0).cast("double")).alias("share_empty_comment"),
             F.avg(F.coalesce(F.length("comment"), F.lit(0)).cast("double")).alias("mean_comment_length"),
             F.avg((F.col("namespace") == 0).cast("double")).alias("share_main_namespace"),
-            F.countDistinct(hour).alias("active_hours"),
+            F.approx_count_distinct(hour).alias("active_hours"),
         )
         .select(
             "user",
