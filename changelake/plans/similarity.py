@@ -25,7 +25,9 @@ ship_by_value(__name__)
 
 BANDS = 20
 ROWS_PER_BAND = 5
-MIN_SIMILARITY = 0.8
+# Pairs at or above this verified similarity are reported. Candidates are found with
+# near certainty from 0.8 up (see above); between 0.6 and 0.8 most, not all, are found.
+MIN_SIMILARITY = 0.6
 SEED = 20240301
 
 
