@@ -164,3 +164,14 @@ def test_incremental_sessions_match_brute_force_across_arrivals(spark, tables_di
         for r in spark.read.parquet(f"{scratch}/out").collect()
     }
     assert got == want
+
+
+def test_session_merging_rules():
+    from changelake.streaming.analytics import merge_sessions
+
+    # Singletons as [start, last, changes, wikis, bot]; a 30-minute gap joins, 30 minutes and a second splits.
+    one = [[0, 0, 1, ["a"], False], [1800, 1800, 1, ["b"], True], [3601, 3601, 1, ["a"], False]]
+    assert merge_sessions(one) == [[0, 1800, 2, ["a", "b"], True], [3601, 3601, 1, ["a"], False]]
+    # A late change at 2700 bridges the two sessions above.
+    bridged = merge_sessions(merge_sessions(one) + [[2700, 2700, 1, [], False]])
+    assert bridged == [[0, 3601, 4, ["a", "b"], True]]
