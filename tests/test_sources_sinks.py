@@ -53,3 +53,11 @@ def test_object_store_settings_hold_no_secrets():
     settings = s3a_settings(endpoint="https://objects.example")
     assert settings["spark.hadoop.fs.s3a.endpoint"] == "https://objects.example"
     assert not any("secret" in k.lower() or k.lower().endswith("access.key") for k in settings)
+
+
+def test_command_line_finds_every_job():
+    from changelake.__main__ import jobs
+
+    found = jobs()
+    assert {"ingest_job", "publish_with_rejects", "changes_by_wiki_type", "revert_report", "comment_link_rank"} <= set(found)
+    assert all(callable(fn) for fn in found.values())
