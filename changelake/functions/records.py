@@ -62,15 +62,21 @@ def utc_date_of_epoch(seconds: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(s / F.lit(86400)).try_cast("int"))
 
 
+# Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z, the range a timestamp holds.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def instant_of_epoch(seconds: ColumnOrName) -> Column:
-    """Epoch seconds as a timestamp (an instant)."""
-    return F.timestamp_seconds(_col(seconds))
+    """Epoch seconds as a timestamp (an instant); null outside years 1 to 9999 instead of failing."""
+    s = _col(seconds)
+    return F.when(s.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def utc_hour_of_epoch(seconds: ColumnOrName) -> Column:
     """Epoch seconds truncated to the UTC hour, as a timestamp."""
     s = _col(seconds)
-    return F.timestamp_seconds(s - F.pmod(s, F.lit(3600)))
+    return instant_of_epoch(F.try_subtract(s, F.pmod(s, F.lit(3600))))
 
 
 def epoch_seconds_of(ts: ColumnOrName) -> Column:

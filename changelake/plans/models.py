@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.functions.records import instant_of_epoch
 from changelake.functions.text import is_ip_address
 from changelake.operators.joins import join_small
 from changelake.operators.records import typed_events
@@ -150,7 +151,7 @@ def edit_volume_forecast(lake: DataFrame) -> DataFrame:
     grid = grid.withColumn("hod", F.pmod(F.col("h"), F.lit(24)))
     return join_small(grid, shape, on="hod", how="left").select(
         "wiki",
-        F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
+        instant_of_epoch(F.col("h") * 3600).alias("hour"),
         (F.col("rate") * F.coalesce(F.col("shape"), F.lit(0.0))).alias("forecast"),
     )
 
@@ -210,7 +211,7 @@ def activity_spikes(lake: DataFrame, events: DataFrame, z: float = SPIKE_Z,
     score = (F.col("changes") - mean) / spread
     return joined.select(
         "wiki",
-        F.timestamp_seconds(F.col("m") * 60).alias("minute"),
+        instant_of_epoch(F.col("m") * 60).alias("minute"),
         "changes",
         "bot_changes",
         mean.alias("expected"),

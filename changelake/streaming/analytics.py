@@ -46,8 +46,11 @@ def _events(records: DataFrame) -> DataFrame:
 
 
 def _event_time(events: DataFrame) -> DataFrame:
-    return events.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "event_time", instant_of_epoch("timestamp")
+    """Events with a site and a timestamp, with that timestamp as ``event_time`` (outside years 1-9999 dropped)."""
+    return (
+        events.where(F.col("wiki").isNotNull() & F.col("timestamp").isNotNull())
+        .withColumn("event_time", instant_of_epoch("timestamp"))
+        .where(F.col("event_time").isNotNull())
     )
 
 
@@ -283,8 +286,8 @@ def incremental_sessions(events: DataFrame) -> DataFrame:
 def _session_rows(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         "user",
-        F.timestamp_seconds("start").alias("session_start"),
-        F.timestamp_seconds(F.col("last") + F.lit(SESSION_GAP_SECONDS)).alias("session_end"),
+        instant_of_epoch("start").alias("session_start"),
+        instant_of_epoch(F.try_add(F.col("last"), F.lit(SESSION_GAP_SECONDS))).alias("session_end"),
         "changes",
         "wikis",
         "bot",

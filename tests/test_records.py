@@ -93,3 +93,18 @@ def test_struct_expand_flattens_meta(spark, small_tables_dir):
     assert len(flat.columns) == 26 and flat.columns[0] == "schema_id" and flat.columns[-1] == "processing_date"
     nulls = flat.where(F.col("meta_id").isNull()).count()
     assert nulls == lake.where(F.col("meta").isNull() | F.col("meta.id").isNull()).count()
+
+
+def test_out_of_range_timestamps_give_nulls_not_failures(spark):
+    from changelake.functions.records import instant_of_epoch, utc_date_of_epoch, utc_hour_of_epoch
+    from changelake.plans.lake_reports import hourly_changes_per_wiki
+    from changelake.plans.models import activity_spikes
+
+    df = spark.createDataFrame([(2**63 - 1,), (-(2**63),), (1772366400,)], "s long")
+    got = [tuple(r) for r in df.select(instant_of_epoch("s"), utc_hour_of_epoch("s"), utc_date_of_epoch("s")).collect()]
+    assert got[:2] == [(None, None, None), (None, None, None)] and got[2][2] == dt.date(2026, 3, 1)
+    # A made-up damaged event whose timestamp is the largest 64-bit integer.
+    events = spark.createDataFrame([("xwiki", 2**63 - 1, True, "u", "p"), ("xwiki", 1772366400, False, "u", "p")],
+                                   "wiki string, timestamp long, bot boolean, user string, title_url string")
+    assert hourly_changes_per_wiki(events).count() == 2
+    assert activity_spikes(events, events).count() == 2
