@@ -108,3 +108,25 @@ def test_out_of_range_timestamps_give_nulls_not_failures(spark):
                                    "wiki string, timestamp long, bot boolean, user string, title_url string")
     assert hourly_changes_per_wiki(events).count() == 2
     assert activity_spikes(events, events).count() == 2
+
+
+def test_payload_error_reasons(spark):
+    from changelake.plans.topic_reports import payload_error_breakdown
+
+    # Made-up damaged values, one per reason (two for 'ok').
+    values = [
+        None, "", '{"id":1', "[1]", '{"id":1}', '{"meta":null}', '{"meta":{"offset":"x"}}',
+        '{"meta":{},"bot":"yes"}', '{"meta":{},"ID":"x"}', "{'meta':{}}",
+    ]
+    got = {r.reason: r.records for r in payload_error_breakdown(records(spark, values)).collect()}
+    assert got == {"null_value": 1, "empty_value": 1, "invalid_json": 1, "not_object": 1, "bad_meta": 2,
+                   "type_mismatch": 2, "ok": 2}
+
+
+def test_undeclared_field_census(spark):
+    from changelake.plans.topic_reports import undeclared_field_census
+
+    # Made-up values: a repeated undeclared name counts once per record; declared names never appear.
+    values = ['{"wiki":"a","x":1,"x":2,"$schema":"s"}', "{'wiki':'b','x':null,'y':[1]}", '{"y":NaN}', "[1]", None]
+    got = {r.field: (r.records, r.wikis) for r in undeclared_field_census(records(spark, values)).collect()}
+    assert got == {"x": (2, 2), "y": (2, 1)}
