@@ -1,5 +1,6 @@
 """Approximate and iterative jobs checked against exact brute-force answers on sf0.01."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -154,3 +155,24 @@ def test_components_of_a_long_chain(spark):
     got = {r.user: (r.component, r.component_users, r.component_pages) for r in editor_page_components(lake).collect()}
     assert got["loner"] == ("https://x/wiki/Q", 1, 1)
     assert {v for k, v in got.items() if k != "loner"} == {("https://x/wiki/P00", 40, 41)}
+
+
+def test_lateness_quantiles_rank_error(spark, tables_dir):
+    from changelake.operators.records import typed_events
+    from changelake.plans.topic_reports import approx_lateness_quantiles
+
+    records = read_table(spark, tables_dir, "topic_records")
+    rows = typed_events(records, keep=["timestamp"]).toDF("record_time", *typed_events(records).columns)
+    late = defaultdict(list)
+    for r in rows.where("timestamp IS NOT NULL").select("wiki", "record_time", "timestamp").collect():
+        stamp = r.record_time.replace(tzinfo=None) - dt.datetime(1970, 1, 1)
+        late[r.wiki].append(stamp.total_seconds() - r.timestamp)
+    got = {r.wiki: r for r in approx_lateness_quantiles(records).collect()}
+    assert set(got) == set(late)
+    for wiki, values in late.items():
+        values.sort()
+        assert got[wiki].records == len(values)
+        for q, v in ((0.5, got[wiki].p50), (0.95, got[wiki].p95), (0.99, got[wiki].p99)):
+            target = math.ceil(q * len(values))
+            positions = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * len(values))
