@@ -130,3 +130,19 @@ def test_undeclared_field_census(spark):
     values = ['{"wiki":"a","x":1,"x":2,"$schema":"s"}', "{'wiki':'b','x':null,'y':[1]}", '{"y":NaN}', "[1]", None]
     got = {r.field: (r.records, r.wikis) for r in undeclared_field_census(records(spark, values)).collect()}
     assert got == {"x": (2, 2), "y": (2, 1)}
+
+
+def test_topic_lake_reconciliation(spark):
+    from changelake.plans.topic_reports import topic_lake_reconciliation
+    from changelake.schema import LAKE_SCHEMA
+
+    # Made-up topic values and lake rows: id a on both sides, b only on the topic (twice), c only in the lake.
+    topic = records(spark, ['{"meta":{"id":"a"}}', '{"meta":{"id":"b"}}', '{"meta":{"id":"b"}}', '{"id":1}', "x"])
+    def meta(i):
+        return (None, None, i, None, None, None, None, None, None)
+
+    lake_rows = [(None, meta(i), None, None, None, None, None, None, None, None, None, None, None, None, None, None, None,
+                  dt.date(2026, 3, 1)) for i in ("a", "c", "c", None)]
+    lake = spark.createDataFrame(lake_rows, LAKE_SCHEMA)
+    got = {r.event_id: (r.topic_records, r.lake_rows, r.status) for r in topic_lake_reconciliation(topic, lake).collect()}
+    assert got == {"a": (1, 1, "both"), "b": (2, 0, "topic_only"), "c": (0, 2, "lake_only")}
