@@ -138,6 +138,7 @@ def test_topic_lake_reconciliation(spark):
 
     # Made-up topic values and lake rows: id a on both sides, b only on the topic (twice), c only in the lake.
     topic = records(spark, ['{"meta":{"id":"a"}}', '{"meta":{"id":"b"}}', '{"meta":{"id":"b"}}', '{"id":1}', "x"])
+
     def meta(i):
         return (None, None, i, None, None, None, None, None, None)
 
