@@ -13,6 +13,7 @@ Training lines take the label of their document. The field is fitted on at most
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 
 from changelake.llm import textblocks as tb
 from changelake.llm.calibration import fit_logistic, labelled_sample, probability
-from changelake.llm.tables import bucket_of, read, stored
+from changelake.llm.tables import bucket_of, read
 
 SAMPLE = 2_500
+#: Documents of at least this probability are good.
+GOOD = 0.7
 #: Chains are cut into pieces of so many lines while fitting.
 TRAINING_LINES = 64
 BYTE_KINDS = {
@@ -132,27 +135,41 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def line_quality(docs: DataFrame, weights: np.ndarray, stay: float, text: str = "text") -> DataFrame:
-    """(doc_id, good_share): the length-weighted probability of a document's lines being good; 0 without words."""
+def with_good_share(docs: DataFrame, weights: np.ndarray, stay: float, text: str = "text") -> DataFrame:
+    """``docs`` with ``__good_share``: the length-weighted probability of a text's lines being good; 0 without words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [np.zeros(0)]
-            for block in tb.blocks(batch.column("text")):
+            for block in tb.blocks(batch.column(batch.schema.names.index(text))):
                 line_text, size, features = line_features(block)
                 good, _ = marginals(features @ weights, line_text, stay)
                 n = block.last - block.first
                 out.append(np.bincount(line_text, good * size, n) / np.maximum(np.bincount(line_text, size, n), 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(out))], names=["doc_id", "good_share"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(out))], names=[*batch.schema.names, "__good_share"])
 
-    return docs.select("doc_id", F.col(text).cast("binary").alias("text")).mapInArrow(score, "doc_id long, good_share double")
+    return docs.mapInArrow(score, docs.select("*").schema.add("__good_share", "double"))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """(doc_id, score) of every document, learned from ``labels`` (doc_id, quality)."""
-    learned = labelled_sample(labels, "quality", sample)
+@dataclass
+class QualityModel:
+    """A fitted field and the curve that turns its result into a probability."""
+
+    weights: np.ndarray
+    stay: float
+    curve: np.ndarray
+
+    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``docs`` with ``__quality``, the probability of good quality."""
+        scored = with_good_share(docs, self.weights, self.stay, text)
+        return scored.withColumn("__quality", probability(self.curve, F.col("__good_share"))).drop("__good_share")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
+    """Fit on at most ``sample`` labelled documents (doc_id, quality) of each class, the curve on eight times as many."""
+    texts, learned = docs.select("doc_id", "text"), labelled_sample(labels, "quality", sample)
     lines = (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(learned), "doc_id")
+        texts.join(F.broadcast(learned), "doc_id").select("doc_id", "text", "label")
         .mapInArrow(_training_lines, "doc_id long, line long, label int, features array<float>")
         .toPandas().sort_values(["doc_id", "line"])
     )
@@ -160,10 +177,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     piece = lines["doc_id"].to_numpy(np.int64), lines.groupby("doc_id").cumcount().to_numpy(np.int64) // TRAINING_LINES
     changed = (np.diff(piece[0], prepend=-1) != 0) | (np.diff(piece[1], prepend=-1) != 0)
     weights, stay = fit_field(features, np.cumsum(changed), lines["label"].to_numpy(float))
-    scored = stored(line_quality(docs, weights, stay), "line-quality")
-    known = scored.join(labelled_sample(labels, "quality", 8 * sample), "doc_id").select("good_share", "label").toPandas()
-    curve = fit_logistic(known[["good_share"]].to_numpy(), known["label"].to_numpy())
-    return scored.select("doc_id", probability(curve, F.col("good_share")).alias("score"), "good_share")
+    known = texts.join(F.broadcast(labelled_sample(labels, "quality", 8 * sample)), "doc_id")
+    known = with_good_share(known, weights, stay).select("__good_share", "label").toPandas()
+    return QualityModel(weights, stay, fit_logistic(known[["__good_share"]].to_numpy(), known["label"].to_numpy()))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +188,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     Labels of documents whose id falls in bucket 2 of 4 are held out. Null and
     empty texts have no good line and get the lowest score.
     """
-    held_out = bucket_of("doc_id", 4, 2)
-    scored = score_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").where(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "good_share")
+    held_out, docs = bucket_of("doc_id", 4, 2), read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, read(spark, tables_dir, "labels").where(~held_out))
+    score = F.col("__quality")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= GOOD).cast("int").alias("predicted"))
