@@ -7,8 +7,8 @@ neighbouring strings mostly share theirs.
 
 First, only keys move, packed into a few arrays for each task, to find those
 that occur in several documents. Only the stretches of text under such keys are
-then brought together. Equal stretches are merged, and the suffixes of what is
-left are sorted, which puts equal strings side by side.
+then brought together. Equal stretches are merged. Where different ones remain
+under a key, their suffixes are sorted, which puts equal strings side by side.
 
 The sort builds groups instead of renaming: suffixes are grouped by their
 Lyndon prefix, groups being treated in descending order with pointers to the
@@ -218,27 +218,37 @@ def _compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     firsts = np.flatnonzero(new)
     least = np.minimum.reduceat(doc, firsts)
     size = np.array([len(text[i]) for i in firsts])
-    key_end = np.searchsorted(key[firsts], key[firsts], side="right")
+    own_key = key[firsts]
+    # The strings of a key's only stretch occur nowhere else: its first document is their first.
+    single = np.searchsorted(own_key, own_key, side="right") - np.searchsorted(own_key, own_key) == 1
+    later = single[number] & (doc > least[number])
+    size_of_row = size[number]
+    yield _ranges(doc[later], start[later], start[later] + size_of_row[later])
+    several = np.flatnonzero(~single)
     low = 0
-    while low < len(firsts):
-        reach = int(np.searchsorted(np.cumsum(size[low:]), SORT_BYTES)) + low
-        high = int(key_end[min(max(reach - 1, low), len(firsts) - 1)])
-        owner = earlier_strings([text[i] for i in firsts[low:high]], least[low:high])
-        offset = np.concatenate([[0], np.cumsum(size[low:high] + 1)])
+    while low < len(several):
+        reach = int(np.searchsorted(np.cumsum(size[several[low:]]), SORT_BYTES)) + low
+        high = int(np.searchsorted(own_key[several], own_key[several[min(reach, len(several) - 1)]], side="right"))
+        chosen = several[low:high]
+        owner = earlier_strings([text[i] for i in firsts[chosen]], least[chosen])
+        offset = np.concatenate([[0], np.cumsum(size[chosen] + 1)])
         docs, begins, ends = [], [], []
-        for row in range(firsts[low], firsts[high] if high < len(firsts) else len(text)):
-            k = number[row] - low
-            earlier = owner[offset[k] : offset[k + 1] - LENGTH]
-            found = np.flatnonzero(earlier < doc[row])
+        for row in np.flatnonzero(np.isin(number, chosen)):
+            k = np.searchsorted(chosen, number[row])
+            found = np.flatnonzero(owner[offset[k] : offset[k + 1] - LENGTH] < doc[row])
             if len(found):
                 breaks = np.flatnonzero(np.diff(found) > LENGTH)
                 begins += (start[row] + found[np.append(0, breaks + 1)]).tolist()
                 ends += (start[row] + found[np.append(breaks, len(found) - 1)] + LENGTH).tolist()
                 docs += [doc[row]] * (len(breaks) + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (docs, begins, ends)], names=["doc_id", "start", "end"])
+        yield _ranges(docs, begins, ends)
         low = high
 
 
+def _ranges(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["doc_id", "start", "end"])
+
+
 def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, start, end): byte ranges, which may overlap, of strings that start in a document with a smaller id."""
     texts = docs.where(F.octet_length(text) >= LENGTH).select("doc_id", F.col(text).cast("binary").alias("text"))
