@@ -12,11 +12,11 @@ the postings are skipped: common values, which many unrelated documents share,
 seldom count. A pair of similarity 0.8 falls below the threshold about once in
 two million times.
 
-Equal sets are one document here. Within a posting, every document is first
-compared with the posting's first one; documents found equal to the same one
-need no comparison among themselves. What is left, pairs of documents not known
-to be linked, is compared in blocks, so a posting of any length is complete and
-spread over tasks. All links are confirmed on the full sets.
+Equal sets are one document here. Every document is first compared with the
+first documents of its postings, those it meets most often, which links most
+groups with a few comparisons each. Only pairs of documents that are not yet in
+one group are left. They are compared in blocks, so a posting of any length is
+complete and spread over tasks. All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from changelake.plans.graphs import connected_roots
 COORDINATES = 48
 MATCHES = 24
 PREFIX = COORDINATES - MATCHES + 1
+#: First comparisons of each document.
+HEADS = 2
 #: Documents of one posting that are compared in one piece.
 BLOCK_ROWS = 1_000
 PAIRS_AT_ONCE = 100_000
@@ -168,10 +170,9 @@ def _compare_cells(table: pa.RecordBatch, cell: np.ndarray) -> Iterator[pa.Recor
         first = last
 
 
-def remaining_candidates(posted: DataFrame, links: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one posting that agree in enough coordinates and are not both linked to the same document."""
-    known = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("known"))
-    labelled = posted.join(known, "id", "left").withColumn("known", F.coalesce("known", "id"))
+def remaining_candidates(posted: DataFrame, roots: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one posting that agree in enough coordinates and are not yet in one group (id, known)."""
+    labelled = posted.join(roots, "id", "left").withColumn("known", F.coalesce("known", "id"))
     open_postings = labelled.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.min("known").alias("low"), F.max("known").alias("high")
     ).where("low < high").select("token", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
@@ -204,14 +205,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: in
     posted = stored(postings(distinct), "postings")
     heads = posted.groupBy("token").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     suspects = posted.join(heads, "token").select("a", F.col("id").alias("b"))
-    pairs = stored(suspects.where("a < b").distinct(), "first-pairs")
+    met = suspects.where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    most = met.groupBy("b").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("n"), "a"))), 1, HEADS).alias("heads"))
+    pairs = stored(most.select(F.explode("heads.a").alias("a"), "b"), "first-pairs")
     involved = stored(suspects.select(F.col("b").alias("doc_id")).distinct(), "suspects")
     sets = stored(
         texts.join(involved, "doc_id", "left_semi").mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets"
     ).dropDuplicates(["id"])
     links = stored(confirmed(pairs, sets, percent), "first-links")
-    more = confirmed(stored(remaining_candidates(posted, links, distinct), "more-pairs"), sets, percent)
-    roots = connected_roots(links.unionByName(stored(more, "more-links"))).select(F.col("a").alias("id"), F.col("b").alias("root"))
+    first = connected_roots(links)
+    candidates = remaining_candidates(posted, first.select(F.col("a").alias("id"), F.col("b").alias("known")), distinct)
+    more = stored(confirmed(stored(candidates, "more-pairs"), sets, percent), "more-links")
+    roots = connected_roots(first.unionByName(more)).select(F.col("a").alias("id"), F.col("b").alias("root"))
     groups = distinct.drop("signature").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     return signed.drop("signature").join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
