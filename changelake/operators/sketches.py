@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from changelake.functions.shipping import ship_by_value
+from changelake.workspace import checkpoint_root
 
 ship_by_value(__name__)
 
@@ -60,6 +61,7 @@ def heavy_hitters(df: DataFrame, item: Column, min_share: float = 0.01, k: int =
     Reported: every item with at least ``min_share * N``; none below
     ``(min_share - 1 / (k + 1)) * N``; each estimate within ``N / (k + 1)``.
     """
+    checkpoint_root(df.sparkSession)
     counts = frequent_item_counts(df, item, k).checkpoint()
     total = counts.where(F.col("item").isNull()).first()
     n = int(total["count"]) if total is not None and total["count"] is not None else 0

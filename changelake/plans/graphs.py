@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.text import link_targets
 from changelake.tables import LAKE_CHANGES, read_table
+from changelake.workspace import checkpoint_root
 
 MAX_ROUNDS = 200
 
@@ -43,9 +44,10 @@ def connected_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     """For an undirected edge list (a, b), each non-root node ``a`` with its component's smallest node ``b``.
 
     Alternates large-star and small-star steps until the edge set stops
-    changing; every step is a grouped minimum and a join, so a hub node is
+    changing, or fails after ``max_rounds``; every step is a grouped minimum and a join, so a hub node is
     reduced per task, and each round is checkpointed.
     """
+    checkpoint_root(edges.sparkSession)  # a local session may still need a folder
     current = (
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .where(F.col("a") != F.col("b"))
@@ -57,8 +59,8 @@ def connected_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         unchanged = nxt.exceptAll(current).limit(1).count() == 0 and current.exceptAll(nxt).limit(1).count() == 0
         current = nxt
         if unchanged:
-            break
-    return current
+            return current
+    raise RuntimeError(f"components are unfinished after {max_rounds} rounds")
 
 
 def editor_page_components(lake: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -125,6 +127,7 @@ def page_rank(
     max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Stationary distribution of the damped random walk (dangling nodes jump uniformly)."""
+    checkpoint_root(nodes.sparkSession)
     nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
@@ -165,8 +168,8 @@ def page_rank(
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tolerance:
-            break
-    return ranks.select("wiki", "title", "rank")
+            return ranks.select("wiki", "title", "rank")
+    raise RuntimeError(f"ranks are unfinished after {max_rounds} rounds")
 
 
 def comment_link_rank(lake: DataFrame) -> DataFrame:

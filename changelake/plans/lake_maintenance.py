@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions.records import run_date_column, utc_date_of_epoch
 from changelake.functions.text import iso_date_prefix
-from changelake.operators.joins import join_small
 from changelake.operators.records import RunDate, typed_events
 from changelake.schema import EVENT_COLUMNS, LAKE_COLUMNS, PROCESSING_DATE
 from changelake.sinks.lake import AVAILABLE_NOW, overwrite_partitions, start_parquet_append, write_partitioned
@@ -123,7 +122,7 @@ def upsert_merge(spark: SparkSession, lake_path: str, records: DataFrame, run_da
         .union(new_rows.select(PROCESSING_DATE))
         .distinct()
     )
-    touched = join_small(target, hit_dates, on=PROCESSING_DATE, how="left_semi")
+    touched = target.join(hit_dates, on=PROCESSING_DATE, how="left_semi")
     survivors = touched.join(ids, touched["meta"].getField("id") == ids["__id"], "left_anti")
     merged = survivors.unionByName(new_rows).checkpoint()
     overwrite_partitions(merged, lake_path)
@@ -165,7 +164,7 @@ def compact_lake(spark: SparkSession, path: str, target_bytes: int = DEFAULT_TAR
         F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(float(target_bytes)))).cast("int").alias("__n"),
     )
     lake = read_lake(spark, path)
-    bucketed = join_small(lake, sizes, on=PROCESSING_DATE, how="inner").withColumn(
+    bucketed = lake.join(sizes, on=PROCESSING_DATE, how="inner").withColumn(
         "__b", F.pmod(F.xxhash64(*LAKE_COLUMNS), F.col("__n"))
     )
     rewritten = bucketed.repartition(PROCESSING_DATE, "__b").drop("__n", "__b").checkpoint()

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions.records import instant_of_epoch, utc_date_of_epoch, utc_hour_of_epoch
 from changelake.functions.text import IPV4_PATTERN, IPV6_PATTERN, is_ip_address
-from changelake.operators.joins import join_small
 from changelake.tables import LAKE_CHANGES, SITES, read_table
 
 # DuckDB: UTC date and hour of epoch seconds.
@@ -275,7 +274,7 @@ def changes_by_site_family(lake: DataFrame, sites: DataFrame) -> DataFrame:
     one row per wiki value.
     """
     per_wiki = lake.groupBy("wiki").agg(F.count(F.lit(1)).alias("changes"), _bot_count())
-    joined = join_small(per_wiki, sites.select("wiki", "family", "lang"), on="wiki", how="left")
+    joined = per_wiki.join(sites.select("wiki", "family", "lang"), on="wiki", how="left")
     return joined.groupBy("family", "lang").agg(
         F.sum("changes").alias("changes"),
         F.sum("bot_changes").alias("bot_changes"),
@@ -305,7 +304,7 @@ def unknown_site_changes(lake: DataFrame, sites: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-    joined = join_small(per_wiki, sites.select("wiki", "closed"), on="wiki", how="left")
+    joined = per_wiki.join(sites.select("wiki", "closed"), on="wiki", how="left")
     reason = (
         F.when(F.col("wiki").isNull(), F.lit("null"))
         .when(F.col("closed").isNull(), F.lit("unknown"))
@@ -422,7 +421,7 @@ def site_field_consistency(lake: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("closed").alias("site_closed"),
         F.lit(True).alias("site_known"),
     )
-    joined = join_small(combos, site, on="wiki", how="left")
+    joined = combos.join(site, on="wiki", how="left")
     known = F.coalesce(F.col("site_known"), F.lit(False))
     agrees = (
         F.col("server_name").eqNullSafe(F.col("meta_domain"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions.records import instant_of_epoch
 from changelake.functions.text import is_ip_address
-from changelake.operators.joins import join_small
 from changelake.operators.records import typed_events
 from changelake.tables import LAKE_CHANGES, TOPIC_RECORDS, read_table
 
@@ -149,7 +148,7 @@ def edit_volume_forecast(lake: DataFrame) -> DataFrame:
     shape = by_hour.select("hod", (F.col("n") * F.lit(24.0) / total).alias("shape"))
     grid = rates.select("wiki", "rate", F.explode(F.sequence(F.lit(last + 1), F.lit(last + WEEK_HOURS))).alias("h"))
     grid = grid.withColumn("hod", F.pmod(F.col("h"), F.lit(24)))
-    return join_small(grid, shape, on="hod", how="left").select(
+    return grid.join(shape, on="hod", how="left").select(
         "wiki",
         instant_of_epoch(F.col("h") * 3600).alias("hour"),
         (F.col("rate") * F.coalesce(F.col("shape"), F.lit(0.0))).alias("forecast"),

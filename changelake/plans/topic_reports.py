@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions.jsontext import top_level_names, with_schema_problem
 from changelake.functions.records import bytes_as_text, epoch_seconds_of, parse_event, utc_date_of_epoch
-from changelake.operators.joins import join_small
 from changelake.operators.ordered import with_previous
 from changelake.schema import EVENT_FIELD_NAMES
 from changelake.tables import LAKE_CHANGES, TOPIC_RECORDS, read_table
@@ -80,7 +79,7 @@ def key_skew_report(records: DataFrame, k: int = 5) -> DataFrame:
     ranked = Window.partitionBy("partition").orderBy(F.col("records").desc(), F.col("key").asc_nulls_last())
     top = per_key.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     return (
-        join_small(top, totals, on="partition", how="inner")
+        top.join(totals, on="partition", how="inner")
         .select(
             "partition",
             "rank",

@@ -26,7 +26,6 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from changelake.functions.records import bytes_as_text, instant_of_epoch, utc_date_of_epoch
 from changelake.functions.shipping import ship_by_value
-from changelake.operators.joins import join_small
 from changelake.operators.records import RunDate, records_to_lake_rows, typed_events
 from changelake.sinks.lake import AVAILABLE_NOW, start_parquet_append, with_trigger
 from changelake.sinks.topic import start_topic_file_sink
@@ -74,7 +73,7 @@ def merge_by_key(batch: DataFrame, path: str, keys: list[str], day: str) -> None
         merged = updates
     else:
         touched = updates.select(day).distinct()
-        old = join_small(existing.select(*updates.columns), touched, on=day, how="left_semi")
+        old = existing.select(*updates.columns).join(touched, on=day, how="left_semi")
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     merged = merged.checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)

@@ -108,14 +108,17 @@ def run_replay_from_offsets(
     if lake_path is None:
         lake_path = materialize_lake(spark, tables_dir)
     run = run_folder(spark, "replay")
+    replayed = f"{run}/data/{DATASET}"
     records = from_offsets(stream_table(spark, tables_dir, TOPIC_RECORDS), start_offsets)
     query = start_parquet_append(
         records_to_lake_rows(records, run_date),
-        lake_path,
+        replayed,
         f"{run}/checkpoints/{DATASET}",
         trigger=AVAILABLE_NOW,
     )
     run_to_end(query)
+    # A stream writing into the lake would leave its own file log there, which hides all older files.
+    read_lake(spark, replayed).write.mode("append").partitionBy(PROCESSING_DATE).parquet(lake_path)
     return read_lake(spark, lake_path)
 
 
@@ -196,7 +199,9 @@ def run_ingest_with_quarantine(spark: SparkSession, tables_dir: str, run_date: R
         trigger=AVAILABLE_NOW,
     )
     run_to_end(query)
-    return spark.read.parquet(f"{run}/data/quarantine").select(*QUARANTINE_COLUMNS)
+    types = dict(records.dtypes) | {"key": "string", "value": "string", "reason": "string", PROCESSING_DATE: "date"}
+    schema = ", ".join(f"`{c}` {types[c]}" for c in QUARANTINE_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{run}/data/quarantine").select(*QUARANTINE_COLUMNS)
 
 
 TOPIC_SOURCE_SQL = """

@@ -37,10 +37,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/changelake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def set_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> None:
-    """Name ``folder`` as the checkpoint folder unless the session already has one."""
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return
-    spark.sparkContext.setCheckpointDir(folder)
