@@ -125,7 +125,11 @@ def upsert_merge(spark: SparkSession, lake_path: str, records: DataFrame, run_da
     touched = target.join(hit_dates, on=PROCESSING_DATE, how="left_semi")
     survivors = touched.join(ids, touched["meta"].getField("id") == ids["__id"], "left_anti")
     merged = survivors.unionByName(new_rows).checkpoint()
+    emptied = hit_dates.where(F.col(PROCESSING_DATE).isNotNull()).exceptAll(merged.select(PROCESSING_DATE).distinct()).collect()
     overwrite_partitions(merged, lake_path)
+    # Overwriting by partition leaves the folders alone that get no row.
+    for (day,) in emptied:
+        merged.drop(PROCESSING_DATE).limit(0).write.mode("overwrite").parquet(f"{lake_path}/{PROCESSING_DATE}={day}")
     return read_lake(spark, lake_path)
 
 

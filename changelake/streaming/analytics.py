@@ -24,12 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from changelake.functions.records import bytes_as_text, instant_of_epoch, utc_date_of_epoch
+from changelake.functions.records import bytes_as_text, instant_of_epoch, run_date_column, utc_date_of_epoch
 from changelake.functions.shipping import ship_by_value
-from changelake.operators.records import RunDate, records_to_lake_rows, typed_events
+from changelake.operators.records import RunDate, typed_events
 from changelake.sinks.lake import AVAILABLE_NOW, start_parquet_append, with_trigger
 from changelake.sinks.topic import start_topic_file_sink
-from changelake.streaming.ingest import run_to_end, write_batch_idempotent
+from changelake.streaming.ingest import RUN_DATE, dated_lake_rows, run_to_end, write_batch_idempotent
 from changelake.tables import TOPIC_RECORDS, stream_table
 from changelake.workspace import run_folder
 
@@ -453,12 +453,14 @@ def start_bot_human_split(
             "route", route_of(F.from_json(bytes_as_text("value"), "bot BOOLEAN").getField("bot"))
         ).persist()
         for route in ROUTES:
-            rows = records_to_lake_rows(routed.where(F.col("route") == route), run_date)
+            rows = dated_lake_rows(routed.where(F.col("route") == route))
             write_batch_idempotent(rows, f"{root}/{route}", batch_id)
         write_batch_idempotent(routed.select("partition", "offset", "route"), f"{root}/_routes", batch_id, None)
         routed.unpersist()
 
-    writer = records.writeStream.foreachBatch(write_routes).option("checkpointLocation", checkpoint_path)
+    # The stream's own date is kept with the batch, so a retry after midnight replaces the same folders.
+    dated = records.withColumn(RUN_DATE, run_date_column(run_date))
+    writer = dated.writeStream.foreachBatch(write_routes).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 

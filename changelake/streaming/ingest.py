@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.functions.jsontext import with_lenient_problem
 from changelake.functions.records import bytes_as_text, run_date_column
-from changelake.operators.records import RunDate, records_to_lake_rows
-from changelake.schema import PROCESSING_DATE
+from changelake.operators.records import RunDate, records_to_lake_rows, stamp_processing_date, typed_events
+from changelake.schema import LAKE_COLUMNS, PROCESSING_DATE
 from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, overwrite_partitions, start_parquet_append, with_trigger
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import from_offsets, topic_file_stream
@@ -24,6 +24,7 @@ from changelake.workspace import run_folder
 
 DATASET = "changes"
 BATCH_COLUMN = "ingest_batch"
+RUN_DATE = "__run_date"
 
 
 def start_ingest(
@@ -129,10 +130,21 @@ def materialize_lake(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+def dated_lake_rows(records: DataFrame) -> DataFrame:
+    """Lake rows of records that carry their processing date in ``RUN_DATE``."""
+    events = typed_events(records, keep=[RUN_DATE])
+    return stamp_processing_date(events, F.col(RUN_DATE)).select(*LAKE_COLUMNS)
+
+
 def split_valid_and_quarantined(records: DataFrame, run_date: RunDate = None) -> tuple[DataFrame, DataFrame]:
-    """(lake rows of records whose value is a JSON object, quarantine rows of the others with a reason)."""
+    """(lake rows of records whose value is a JSON object, quarantine rows of the others with a reason).
+
+    A date that the records carry in ``RUN_DATE`` is their processing date.
+    """
+    if RUN_DATE not in records.columns:
+        records = records.withColumn(RUN_DATE, run_date_column(run_date))
     flagged = with_lenient_problem(records.withColumn("__text", bytes_as_text("value")), "__text", "reason")
-    valid = records_to_lake_rows(flagged.where(F.col("reason").isNull()), run_date)
+    valid = dated_lake_rows(flagged.where(F.col("reason").isNull()))
     quarantined = flagged.where(F.col("reason").isNotNull()).select(
         "topic",
         "partition",
@@ -140,7 +152,7 @@ def split_valid_and_quarantined(records: DataFrame, run_date: RunDate = None) ->
         bytes_as_text("key").alias("key"),
         F.col("__text").alias("value"),
         "reason",
-        run_date_column(run_date).alias(PROCESSING_DATE),
+        F.col(RUN_DATE).alias(PROCESSING_DATE),
     )
     return valid, quarantined
 
@@ -178,12 +190,14 @@ def start_ingest_with_quarantine(
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        valid, quarantined = split_valid_and_quarantined(batch, run_date)
+        valid, quarantined = split_valid_and_quarantined(batch)
         write_batch_idempotent(valid, lake_path, batch_id)
         write_batch_idempotent(quarantined, quarantine_path, batch_id)
         batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint_path)
+    # The stream's own date is kept with the batch, so a retry after midnight replaces the same folders.
+    dated = records.withColumn(RUN_DATE, run_date_column(run_date))
+    writer = dated.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint_path)
     return with_trigger(writer, trigger).start()
 
 

@@ -98,3 +98,12 @@ def test_bot_classifier_quality(spark, tables_dir):
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     agree = sum(p == y for _, y, p in labelled) / len(labelled)
     assert auc >= 0.9 and agree >= 0.9, (auc, agree)
+
+
+def test_merge_empties_a_date_whose_rows_all_move(spark, small_tables_dir, scratch):
+    topic = read_table(spark, small_tables_dir, "topic_records")
+    path = f"{scratch}/lake"
+    first = lm.records_to_lake_rows_from_events(lm.latest_per_event(topic), "2026-03-19")
+    first.write.partitionBy("processing_date").parquet(path)
+    merged = lm.upsert_merge(spark, path, topic, "2026-03-20")
+    assert {r[0]: r[1] for r in merged.groupBy("processing_date").count().collect()} == {dt.date(2026, 3, 20): first.count()}

@@ -36,7 +36,7 @@ def test_forecast_covers_next_week(spark, tables_dir):
 
 def test_feed_resume_position(spark):
     t = dt.datetime(2026, 3, 1, 13, 0, 0)
-    # Made-up frame ids: valid positions, a wrong type, a comment, and two ids in one frame.
+    # Made-up frame ids: valid positions, a wrong type, a comment, two ids in one frame, text after an id.
     texts = [
         'id: [{"topic":"a","partition":0,"offset":5}]\ndata: {}',
         'id: [{"topic":"a","partition":0,"offset":9}]\nid: [{"topic":"a","partition":0,"offset":7}]\ndata: {}',
@@ -44,6 +44,7 @@ def test_feed_resume_position(spark):
         ':id: [{"topic":"a","partition":0,"offset":50}]',
         'id: [{"topic":"b","partition":1,"offset":3},{"topic":"a","partition":0,"offset":6}]',
         "id: not json",
+        'id: [{"topic":"a","partition":0,"offset":80}] and more\ndata: {}',
     ]
     frames = spark.createDataFrame([("f", i, t + dt.timedelta(minutes=i), x) for i, x in enumerate(texts)],
                                    CAPTURE_FRAME_SCHEMA)
