@@ -16,7 +16,9 @@ Equal sets are one document here. Every document is first compared with the
 first documents of its postings, those it meets most often, which links most
 groups with a few comparisons each. Only pairs of documents that are not yet in
 one group are left. They are compared in blocks, so a posting of any length is
-complete and spread over tasks. All links are confirmed on the full sets.
+complete and spread over tasks, and each pair is compared in one posting only.
+All links are confirmed on the full sets, which are sent to the blocks that
+still hold a pair of alike signatures, not to every such pair.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ PREFIX = COORDINATES - MATCHES + 1
 HEADS = 2
 #: Documents of one posting that are compared in one piece.
 BLOCK_ROWS = 1_000
+#: Shingles of the documents of one posting that are compared in one piece.
+BLOCK_SHINGLES = 4_000_000
 PAIRS_AT_ONCE = 100_000
 _FACTORS = tb.mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -95,15 +99,20 @@ def _shingle_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def postings(distinct: DataFrame) -> DataFrame:
-    """(token, id) under which candidate partners meet: each document's rarest values, of those that recur."""
-    values = distinct.select("id", F.posexplode("signature").alias("k", "value")).select(
-        "id", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("token")
+    """(token, id, size, prefix) under which candidate partners meet: each document's rarest values, of those that recur.
+
+    Bit k of ``prefix`` says whether the document is posted under its value of coordinate k.
+    """
+    values = distinct.select("id", "n_shingles", F.posexplode("signature").alias("k", "value")).select(
+        "id", F.col("n_shingles").alias("size"), (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("token")
     )
     recurring = values.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    listed = values.join(recurring, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("known"))
+    listed = values.join(recurring, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("known"))
     # Values that no other document has come first and take their places of the prefix.
     in_prefix = F.slice("known", 1, F.greatest(F.size("known") - (COORDINATES - PREFIX), F.lit(0)))
-    return listed.select("id", F.explode(in_prefix).alias("at")).select(F.col("at.token").alias("token"), "id")
+    bits = F.expr("aggregate(at, 0L, (bits, t) -> bits | shiftleft(1L, cast(shiftright(t.token, 32) as int)))")
+    listed = listed.select("id", "size", in_prefix.alias("at")).withColumn("prefix", bits)
+    return listed.select("id", "size", "prefix", F.explode("at.token").alias("token"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -126,17 +135,50 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one cell that agree in enough coordinates; rows come sorted by cell and known group."""
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows and their cell numbers, with no cell cut in two; rows come sorted by cell and known group."""
     rest = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
         cell = _cell_numbers(table)
-        cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
-        yield from _compare_cells(table.slice(0, cut), cell[:cut])
+        cut = int(np.searchsorted(cell, cell[-1]))
+        if cut:
+            yield table.slice(0, cut), cell[:cut]
         rest = table.slice(cut)
-    if rest is not None and rest.num_rows:
-        yield from _compare_cells(rest, _cell_numbers(rest))
+    if rest is not None:
+        yield rest, _cell_numbers(rest)
+
+
+def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose signature agrees with that of another row of their cell."""
+    for table, cell in _whole_cells(batches):
+        wanted = np.zeros(len(cell), bool)
+        for a, b in _alike(table, cell):
+            wanted[a] = wanted[b] = True
+        yield table.filter(pa.array(wanted))
+
+
+def _links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of one cell with similar full sets; of a row's links into one known group, the first."""
+    for table, cell in _whole_cells(batches):
+        ids, known = table.column("id").to_numpy(), table.column("known").to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        size = np.array([len(x) for x in sets])
+        for a, b in _alike(table, cell):
+            near = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            a, b = a[near], b[near]
+            found = []
+            for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(a)) + 1) if len(a) else []:
+                own, others = sets[a[part[0]]], b[part]
+                theirs = np.concatenate([sets[k] for k in others])
+                shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+                common = np.add.reduceat(shared.astype(np.int64), np.cumsum(size[others]) - size[others])
+                linked = part[100 * common >= percent * (len(own) + size[others] - common)]
+                found.append(linked[np.unique(known[b[linked]], return_index=True)[1]])
+            chosen = np.concatenate(found) if found else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a[chosen]]), pa.array(ids[b[chosen]])], names=["a", "b"])
 
 
 def _cell_numbers(table: pa.RecordBatch) -> np.ndarray:
@@ -144,10 +186,11 @@ def _cell_numbers(table: pa.RecordBatch) -> np.ndarray:
     return np.cumsum(np.append(False, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else np.zeros(0, np.int64)
 
 
-def _compare_cells(table: pa.RecordBatch, cell: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if not len(cell):
-        return
-    ids, group, block = (table.column(c).to_numpy() for c in ("id", "known", "block"))
+def _alike(table: pa.RecordBatch, cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers (a, b), by a, of the pairs of one cell that agree in enough coordinates and are in no common group."""
+    ids, group, block, prefix = (table.column(c).to_numpy() for c in ("id", "known", "block", "prefix"))
+    coordinate = table.column("token").to_numpy() >> 32
+    posted = (prefix[:, None] >> np.arange(COORDINATES)) & 1 == 1
     crossing = table.column("row").to_numpy() != table.column("column").to_numpy()
     signature = table.column("signature").flatten().to_numpy().reshape(len(ids), COORDINATES)
     changed = np.append(True, (cell[1:] != cell[:-1]) | (group[1:] != group[:-1]))
@@ -164,28 +207,31 @@ def _compare_cells(table: pa.RecordBatch, cell: np.ndarray) -> Iterator[pa.Recor
         b = np.repeat(group_end[first:last] - (np.cumsum(n) - n), n) + np.arange(len(a))
         wanted = ~crossing[a] | (block[a] != block[b])
         a, b = a[wanted], b[wanted]
-        alike = (signature[a] == signature[b]).sum(axis=1) >= MATCHES
-        a, b = ids[a[alike]], ids[b[alike]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        same = signature[a] == signature[b]
+        alike = same.sum(axis=1) >= MATCHES
+        a, b, same = a[alike], b[alike], same[alike]
+        # A pair meets in several postings; the one of the first coordinate compares it.
+        here = (same & posted[a] & posted[b]).argmax(axis=1) == coordinate[a]
+        yield a[here], b[here]
         first = last
 
 
-def remaining_candidates(posted: DataFrame, roots: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one posting that agree in enough coordinates and are not yet in one group (id, known)."""
+def remaining_links(posted: DataFrame, roots: DataFrame, distinct: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one posting that are not yet in one group (id, known)."""
     labelled = posted.join(roots, "id", "left").withColumn("known", F.coalesce("known", "id"))
     open_postings = labelled.groupBy("token").agg(
-        F.count(F.lit(1)).alias("n"), F.min("known").alias("low"), F.max("known").alias("high")
-    ).where("low < high").select("token", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+        F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES).alias("n"),
+        F.min("known").alias("low"), F.max("known").alias("high"),
+    ).where("low < high").select("token", F.ceil("n").cast("int").alias("blocks"))
     rows = labelled.join(open_postings, "token").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     # A cell (row, column) compares two blocks of a posting; each document goes to all cells of its block.
     cells = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "known", "id"
+        "token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "known", "id", "prefix"
     )
     signed = cells.join(distinct.select("id", "signature"), "id")
-    return (
-        signed.repartition("token", "row", "column").sortWithinPartitions("token", "row", "column", "known")
-        .mapInArrow(_agreeing, "a long, b long").distinct()
-    )
+    by_cell = lambda df: df.repartition("token", "row", "column").sortWithinPartitions("token", "row", "column", "known", "id")
+    alike = stored(by_cell(signed).mapInArrow(_with_partner, signed.schema), "alike")
+    return by_cell(alike.join(sets, "id")).mapInArrow(lambda b: _links(percent, b), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,8 +260,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: in
     ).dropDuplicates(["id"])
     links = stored(confirmed(pairs, sets, percent), "first-links")
     first = connected_roots(links)
-    candidates = remaining_candidates(posted, first.select(F.col("a").alias("id"), F.col("b").alias("known")), distinct)
-    more = stored(confirmed(stored(candidates, "more-pairs"), sets, percent), "more-links")
+    known = first.select(F.col("a").alias("id"), F.col("b").alias("known"))
+    more = stored(remaining_links(posted, known, distinct, sets, percent), "more-links")
     roots = connected_roots(first.unionByName(more)).select(F.col("a").alias("id"), F.col("b").alias("root"))
     groups = distinct.drop("signature").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     return signed.drop("signature").join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
