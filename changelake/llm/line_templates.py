@@ -32,39 +32,55 @@ FIXED_SHARE = 0.6
 FAMILY_SHARE = 0.1
 
 
-def line_words(line: Column) -> Column:
-    """Words of a line; words with a digit are variable."""
-    masked = F.regexp_replace(line, r"[^ \t\x0B\f\r]*[0-9][^ \t\x0B\f\r]*", VARIABLE)
-    return F.filter(F.split(masked, r"[ \t\x0B\f\r]+"), lambda w: w != "")
+def line_words(text: Column) -> Column:
+    """The words of every line of a text; words with a digit are variable."""
+    # A match starts at a word's start only, and keeps what it has read, so long words cost one pass.
+    masked = F.regexp_replace(text, r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9]*+[0-9][^ \t\n\x0B\f\r]*+", VARIABLE)
+    return F.transform(F.split(masked, "\n"), lambda line: F.filter(F.split(line, r"[ \t\x0B\f\r]+"), lambda w: w != ""))
 
 
 def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), F.slice(words, 1, DEPTH))
 
 
-def recurring_lines(docs: DataFrame, min_documents: int, text: str = "text") -> DataFrame:
+def line_hashes(docs: DataFrame, text: str) -> DataFrame:
+    """(doc_id, text_hash, family, lines) of each text: leaf and hash of its lines in order, null for blank ones."""
+    hashed = F.transform("words", lambda w: F.when(F.size(w) > 0, F.struct(_leaf(w).alias("leaf"), F.xxhash64(w).alias("line_hash"))))
+    return (
+        docs.where(F.col(text).isNotNull())
+        .select("doc_id", F.xxhash64(text).alias("text_hash"), line_words(F.col(text)).alias("words"))
+        .select("doc_id", "text_hash", hashed.alias("lines"))
+        .select("doc_id", "text_hash", F.array_min(F.transform("lines", lambda l: l["leaf"])).alias("family"), "lines")
+    )
+
+
+def recurring_lines(docs: DataFrame, hashes: DataFrame, min_documents: int, text: str = "text") -> DataFrame:
     """(leaf, line_hash) of all lines, as masked words, whose template recurs across documents."""
-    lines = docs.where(F.col(text).isNotNull()).select(
-        F.transform(F.split(text, "\n"), line_words).alias("lines")
-    ).select(F.filter("lines", lambda w: F.size(w) > 0).alias("lines")).select(
-        F.array_min(F.transform("lines", _leaf)).alias("family"), F.explode(F.array_distinct("lines")).alias("words")
-    ).select("family", _leaf(F.col("words")).alias("leaf"), "words")
     # Only leaves in enough families can hold a recurring template; this step moves hashes alone.
-    leaves = lines.select("leaf", "family").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("families"))
+    leaves = hashes.select("family", F.explode(F.array_distinct(F.transform("lines", lambda l: l["leaf"]))).alias("leaf"))
+    leaves = leaves.where("leaf is not null").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("families"))
     leaves = stored(leaves.where(F.col("families") >= min_documents).select("leaf"), "leaves")
+    lines = docs.where(F.col(text).isNotNull()).select(line_words(F.col(text)).alias("lines")).select(
+        F.filter("lines", lambda w: F.size(w) > 0).alias("lines")
+    ).select(
+        F.array_min(F.transform("lines", _leaf)).alias("family"), F.explode(F.array_distinct("lines")).alias("words")
+    ).select("family", _leaf(F.col("words")).alias("leaf"), "words")
     equal = stored(
         lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "words", "family").agg(F.count(F.lit(1)).alias("documents")), "equal-lines"
     ).withColumn("line_hash", F.xxhash64("words"))
     distinct = equal.groupBy("leaf", "line_hash").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("families"))
     fields = distinct.select("leaf", "line_hash", "families", F.posexplode("words").alias("place", "word"))
-    common = fields.groupBy("leaf", "place", "word").agg(F.sum("families").alias("n")).where(F.col("n") >= min_documents)
-    fixed = fields.join(common.drop("n"), ["leaf", "place", "word"]).groupBy("leaf", "line_hash").agg(
-        F.sort_array(F.collect_list(F.struct("place", "word"))).alias("fixed")
+    fixed = fields.groupBy("leaf", "place", "word").agg(F.sum("families").alias("n")).where(F.col("n") >= min_documents)
+    # Most lines of a large leaf have few variable fields, so these are listed and not the fixed ones.
+    variable = fields.join(fixed, ["leaf", "place", "word"], "left_anti").groupBy("leaf", "line_hash").agg(
+        F.collect_set("place").alias("variable")
     )
-    size = F.size("words")
-    templates = distinct.join(fixed, ["leaf", "line_hash"]).where(
-        F.size(F.filter("fixed", lambda f: f["word"] != VARIABLE)) >= FIXED_SHARE * size
-    ).select("leaf", "line_hash", F.xxhash64("fixed").alias("template"))
+    template = F.when(F.col("variable").isNull(), F.col("words")).otherwise(
+        F.transform("words", lambda w, i: F.when(F.array_contains("variable", i), VARIABLE).otherwise(w))
+    )
+    templates = distinct.join(variable, ["leaf", "line_hash"], "left").select("leaf", "line_hash", template.alias("words")).where(
+        F.size(F.filter("words", lambda w: w != VARIABLE)) >= FIXED_SHARE * F.size("words")
+    ).select("leaf", "line_hash", F.xxhash64("words").alias("template"))
     spread = (
         equal.select("leaf", "line_hash", "family", "documents").join(templates, ["leaf", "line_hash"])
         .groupBy("leaf", "template", "family").agg(F.sum("documents").alias("documents"))
@@ -77,19 +93,21 @@ def recurring_lines(docs: DataFrame, min_documents: int, text: str = "text") ->
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 20, text: str = "text") -> DataFrame:
     """``docs`` without boilerplate lines, plus ``__dropped``: how many lines each text lost.
 
-    Rows are matched by ``doc_id``; rows that share an id lose the lines found
-    in any of them. Null texts stay null, blank lines stay where they are.
+    Rows are matched by ``doc_id`` and text, so repeated and null ids do no
+    harm. Null texts stay null, blank lines stay where they are.
     """
-    drop = stored(recurring_lines(docs, min_documents, text), "recurring-lines")
-    words = F.transform(F.split(text, "\n"), lambda l: line_words(l))
-    hashes = F.transform(words, lambda w: F.struct(_leaf(w).alias("leaf"), F.xxhash64(w).alias("line_hash")))
-    seen = docs.select("doc_id", F.explode(F.array_distinct(hashes)).alias("at")).select("doc_id", "at.leaf", "at.line_hash")
-    found = seen.join(drop, ["leaf", "line_hash"], "left_semi").groupBy("doc_id").agg(F.collect_set("line_hash").alias("__found"))
-    joined = docs.join(found, "doc_id", "left")
-    kept = F.filter(F.split(text, "\n"), lambda l: ~F.array_contains("__found", F.xxhash64(line_words(l))))
-    changed = F.when(F.col("__found").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text))
-    lost = F.when(F.col("__found").isNotNull(), F.size(F.split(text, "\n")) - F.size(kept)).otherwise(0)
-    return joined.select(*[changed.alias(c) if c == text else F.col(c) for c in docs.columns], lost.alias("__dropped"))
+    hashes = stored(line_hashes(docs, text), "line-hashes")
+    drop = stored(recurring_lines(docs, hashes, min_documents, text), "recurring-lines")
+    seen = hashes.select("doc_id", "text_hash", F.posexplode("lines").alias("place", "at"))
+    found = (
+        seen.select("doc_id", "text_hash", "place", "at.leaf", "at.line_hash").join(drop, ["leaf", "line_hash"], "left_semi")
+        .groupBy(F.col("doc_id").alias("__doc_id"), F.col("text_hash").alias("__text_hash")).agg(F.collect_set("place").alias("__found"))
+    )
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("__doc_id")) & (F.xxhash64(docs[text]) == F.col("__text_hash")), "left")
+    kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains("__found", i))
+    changed = F.when(F.col("__found").isNotNull(), F.array_join(kept, "\n")).otherwise(docs[text])
+    lost = F.when(F.col("__found").isNotNull(), F.size("__found")).otherwise(0)
+    return joined.select(*[changed.alias(c) if c == text else docs[c] for c in docs.columns], lost.alias("__dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
