@@ -10,10 +10,7 @@ that occur in several documents. Only the stretches of text under such keys are
 then brought together. Equal stretches are merged. Where different ones remain
 under a key, their suffixes are sorted, which puts equal strings side by side.
 
-The sort builds groups instead of renaming: suffixes are grouped by their
-Lyndon prefix, groups being treated in descending order with pointers to the
-previous smaller suffix; a second pass in ascending order emits each group's
-order. Both passes are linear in the text.
+Only stretches of one key are compared, so each key's text is sorted for itself.
 """
 
 from __future__ import annotations
@@ -26,67 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm import textblocks as tb
+from changelake.llm.suffix_groups import sorted_suffixes_of_each
 from changelake.llm.tables import read, stored
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 #: Bytes of text whose suffixes are sorted at once, unless stretches of one key alone are longer.
 SORT_BYTES = 1 << 20
 
 
-def sorted_suffixes(text: list[int]) -> list[int]:
-    """Start positions of all suffixes of a list of small integers, in ascending order of the suffixes.
-
-    A group is named by its place in the order: the number of suffixes in lower groups.
-    """
-    n = len(text)
-    members: dict[int, list[int]] = {}
-    for i, symbol in enumerate(text):
-        members.setdefault(symbol, []).append(i)
-    size, group, below = [0] * n, [0] * n, 0
-    ordered = {}
-    for symbol in sorted(members):
-        ordered[below], size[below] = members[symbol], len(members[symbol])
-        for i in members[symbol]:
-            group[i] = below
-        below += size[below]
-    members, previous = ordered, [-1] * n
-    for name in range(n - 1, -1, -1):
-        if name not in members:
-            continue
-        found: dict[int, int] = {}
-        for i in members.pop(name):
-            if group[i] != name:
-                continue
-            j = i - 1
-            while j >= 0 and group[j] >= name:
-                j = previous[j]
-            previous[i] = j
-            if j >= 0:
-                found[j] = found.get(j, 0) + 1
-        # Whoever is pointed to more often is followed by more copies of this group, and is larger.
-        moved: dict[tuple[int, int], list[int]] = {}
-        for j, times in found.items():
-            moved.setdefault((-times, group[j]), []).append(j)
-        for (_, old), those in sorted(moved.items()) if len(moved) > 1 else moved.items():
-            new = old + size[old] - len(those)
-            size[old] -= len(those)
-            size[new] = len(those)
-            those.sort()
-            members[new] = those
-            for j in those:
-                group[j] = new
-    order, placed, free = [-1] * n, [False] * n, list(range(n))
-    for after in range(-1, n):
-        j = n - 1 if after < 0 else order[after] - 1
-        while j >= 0 and not placed[j]:
-            placed[j] = True
-            order[free[group[j]]] = j
-            free[group[j]] += 1
-            j = previous[j]
-    return order
-
-
 def string_keys(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring ``LENGTH``-byte strings with one key: (text, first start, end of starts, key)."""
     n = len(block.data)
@@ -168,23 +113,29 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def earlier_strings(pieces: list[bytes], owner: np.ndarray) -> np.ndarray:
+def earlier_strings(pieces: list[bytes], owner: np.ndarray, key: np.ndarray) -> np.ndarray:
     """The smallest owner of the ``LENGTH``-byte string at each start of the joined pieces (-1: no string starts there).
 
-    Pieces are joined with one separator after each.
+    Pieces come sorted by key and are joined with one separator after each.
+    Equal strings have equal keys, so the pieces of each key are one text to sort.
     """
-    joined = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int16) + 1, 0) for p in pieces])
+    body = np.frombuffer(b"\0".join(pieces) + b"\0" * 8, np.uint8)
     length = np.array([len(p) + 1 for p in pieces])
+    ends = np.cumsum(length)
+    symbols = body[: ends[-1]].astype(np.int16) + 1
+    symbols[ends - 1] = 0
+    order = sorted_suffixes_of_each(symbols, np.append(0, ends[np.append(key[1:] != key[:-1], True)]))
     piece = np.repeat(np.arange(len(pieces)), length)
-    room = np.repeat(np.cumsum(length), length) - 1 - np.arange(len(joined)) >= LENGTH
-    order = np.array(sorted_suffixes(joined.tolist()))
+    room = np.repeat(ends, length) - 1 - np.arange(len(symbols)) >= LENGTH
     order = order[room[order]]
     same = np.ones(len(order) - 1, bool)
-    for k in range(LENGTH):
-        same &= joined[order[1:] + k] == joined[order[:-1] + k]
+    eight = np.ascontiguousarray(np.ndarray(len(symbols), np.uint64, body, strides=(1,)))
+    for k in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        part = eight[order + k]
+        same &= part[1:] == part[:-1]
     starts = np.flatnonzero(np.append(True, ~same))
     least = np.minimum.reduceat(owner[piece[order]], starts)
-    out = np.full(len(joined), -1, np.int64)
+    out = np.full(len(symbols), -1, np.int64)
     out[order] = np.repeat(least, np.diff(np.append(starts, len(order))))
     return out
 
@@ -230,18 +181,18 @@ def _compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         reach = int(np.searchsorted(np.cumsum(size[several[low:]]), SORT_BYTES)) + low
         high = int(np.searchsorted(own_key[several], own_key[several[min(reach, len(several) - 1)]], side="right"))
         chosen = several[low:high]
-        owner = earlier_strings([text[i] for i in firsts[chosen]], least[chosen])
+        owner = earlier_strings([text[i] for i in firsts[chosen]], least[chosen], own_key[chosen])
         offset = np.concatenate([[0], np.cumsum(size[chosen] + 1)])
-        docs, begins, ends = [], [], []
-        for row in np.flatnonzero(np.isin(number, chosen)):
-            k = np.searchsorted(chosen, number[row])
-            found = np.flatnonzero(owner[offset[k] : offset[k + 1] - LENGTH] < doc[row])
-            if len(found):
-                breaks = np.flatnonzero(np.diff(found) > LENGTH)
-                begins += (start[row] + found[np.append(0, breaks + 1)]).tolist()
-                ends += (start[row] + found[np.append(breaks, len(found) - 1)] + LENGTH).tolist()
-                docs += [doc[row]] * (len(breaks) + 1)
-        yield _ranges(docs, begins, ends)
+        rows_here = np.flatnonzero(np.isin(number, chosen))
+        for part in np.array_split(rows_here, 1 + size_of_row[rows_here].sum() // (4 * SORT_BYTES)):
+            strings = size_of_row[part] - LENGTH + 1
+            row = np.repeat(part, strings)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+            hit = np.flatnonzero(owner[offset[np.searchsorted(chosen, number[row])] + place] < doc[row])
+            row, place = row[hit], place[hit]
+            apart = (row[1:] != row[:-1]) | (np.diff(place) > LENGTH)
+            opens, closes = np.flatnonzero(np.append(True, apart)[: len(row)]), np.flatnonzero(np.append(apart, True)[: len(row)])
+            yield _ranges(doc[row[opens]], start[row[opens]] + place[opens], start[row[opens]] + place[closes] + LENGTH)
         low = high
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changelake.llm.repeated_passages import documents_without_repeats, remove_repeats, sorted_suffixes
+from changelake.llm.repeated_passages import documents_without_repeats, remove_repeats
+from changelake.llm.suffix_groups import sorted_suffixes, sorted_suffixes_of_each
 
 
 @settings(max_examples=300, deadline=None)
@@ -17,6 +19,22 @@ def test_suffixes_are_sorted(text):
     assert sorted_suffixes(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), min_size=1, max_size=8))
+def test_suffixes_of_many_texts_are_sorted_within_each(texts):
+    edges = np.cumsum([0] + [len(t) for t in texts])
+    want = [low + k for low, t in zip(edges, texts) for k in sorted(range(len(t)), key=lambda i: t[i:])]
+    assert sorted_suffixes_of_each(np.concatenate(texts), edges).tolist() == want
+
+
+def test_long_and_short_texts_are_sorted_together():
+    draw = random.Random(1)
+    texts = [[draw.randrange(3) for _ in range(n)] for n in (5, 2500, 1, 1999, 2000, 7)]
+    edges = np.cumsum([0] + [len(t) for t in texts])
+    want = [low + k for low, t in zip(edges, texts) for k in sorted(range(len(t)), key=lambda i: t[i:])]
+    assert sorted_suffixes_of_each(np.concatenate(texts), edges).tolist() == want
+
+
 def brute_force(rows, length=50):
     first = {}
     for i, text in rows:
