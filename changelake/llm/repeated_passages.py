@@ -30,6 +30,8 @@ LENGTH = 50
 GRAM = 24
 #: Bytes of text whose suffixes are sorted at once, unless stretches of one key alone are longer.
 SORT_BYTES = 1 << 20
+#: Rows are compared once so many bytes of them have come, as sorting many texts side by side is cheaper.
+COMPARE_BYTES = 16 << 20
 
 
 def string_keys(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -142,18 +144,22 @@ def earlier_strings(pieces: list[bytes], owner: np.ndarray, key: np.ndarray) ->
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, start, end) of passages that an earlier document has; rows come sorted by key and piece."""
-    rest = None
+    held, size = [], 0
     for batch in _with_end(batches):
         if batch is not None:
-            rest = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
-        if rest is None or not rest.num_rows:
+            held.append(batch)
+            size += batch.nbytes
+            if size < COMPARE_BYTES:
+                continue
+        if not sum(b.num_rows for b in held):
             continue
-        key = rest.column("key").to_numpy()
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        key = rows.column("key").to_numpy()
         # A key's last rows may still come with the next batch.
         full = len(key) if batch is None else int(np.searchsorted(key, key[-1]))
         if full:
-            yield from _compare(rest.slice(0, full))
-        rest = rest.slice(full)
+            yield from _compare(rows.slice(0, full))
+        held, size = [rows.slice(full)], 0
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
