@@ -63,6 +63,31 @@ def start_parquet_append(
     return with_trigger(writer, trigger).start()
 
 
+def start_lake_append(
+    rows: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None, query_name: str | None = None
+) -> StreamingQuery:
+    """Append each micro-batch to the lake as one folder below its processing date.
+
+    All rows of a batch carry one date. The folder is named after the stream
+    and the batch, so a retry replaces what a failed attempt left, and a stream
+    with a new checkpoint adds rows. Unlike the Parquet sink's, such a lake has no
+    file log, so other jobs may add, rewrite and remove date folders between runs.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        day = batch.select(PROCESSING_DATE).first()
+        if day is None:
+            return
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder = f"{path}/{PROCESSING_DATE}={day[0]}/batch-{stream}-{batch_id}"
+        batch.drop(PROCESSING_DATE).write.mode("overwrite").parquet(folder)
+
+    writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_by: str = PROCESSING_DATE, mode: str = "overwrite") -> None:
     """Batch write one folder per value of ``partition_by``; the value lives only in the folder name."""
     rows.write.mode(mode).partitionBy(partition_by).parquet(path)

@@ -8,6 +8,8 @@ checkpoint makes a restart resume where the last committed batch ended.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from changelake.functions.jsontext import with_lenient_problem
 from changelake.functions.records import bytes_as_text, run_date_column
 from changelake.operators.records import RunDate, records_to_lake_rows, stamp_processing_date, typed_events
 from changelake.schema import LAKE_COLUMNS, PROCESSING_DATE
-from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, overwrite_partitions, start_parquet_append, with_trigger
+from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, overwrite_partitions, start_lake_append, start_parquet_append, with_trigger
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import from_offsets, topic_file_stream
 from changelake.tables import TOPIC_RECORDS, read_table, stream_table, table_path
@@ -30,16 +32,15 @@ RUN_DATE = "__run_date"
 def start_ingest(
     records: DataFrame,
     layout: StoreLayout,
-    run_date: RunDate = None,
+    run_date: dt.date | str | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start streaming topic records into ``layout``'s lake; returns without blocking."""
-    return start_parquet_append(
+    return start_lake_append(
         records_to_lake_rows(records, run_date),
         layout.data_path,
         layout.checkpoint_path,
-        partition_by=PROCESSING_DATE,
         trigger=trigger,
         query_name=query_name,
     )
@@ -108,18 +109,9 @@ def run_replay_from_offsets(
     """
     if lake_path is None:
         lake_path = materialize_lake(spark, tables_dir)
-    run = run_folder(spark, "replay")
-    replayed = f"{run}/data/{DATASET}"
     records = from_offsets(stream_table(spark, tables_dir, TOPIC_RECORDS), start_offsets)
-    query = start_parquet_append(
-        records_to_lake_rows(records, run_date),
-        replayed,
-        f"{run}/checkpoints/{DATASET}",
-        trigger=AVAILABLE_NOW,
-    )
-    run_to_end(query)
-    # A stream writing into the lake would leave its own file log there, which hides all older files.
-    read_lake(spark, replayed).write.mode("append").partitionBy(PROCESSING_DATE).parquet(lake_path)
+    checkpoint = f"{run_folder(spark, 'replay')}/checkpoints/{DATASET}"
+    run_to_end(start_lake_append(records_to_lake_rows(records, run_date), lake_path, checkpoint, AVAILABLE_NOW))
     return read_lake(spark, lake_path)
 
 

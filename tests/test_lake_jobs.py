@@ -8,9 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.operators.records import records_to_lake_rows, typed_events
 from changelake.plans.graphs import connected_roots
+from changelake.plans.lake_maintenance import compact_lake, latest_per_event, upsert_merge
 from changelake.plans.records import run_lake_date_range_read
-from changelake.streaming.ingest import run_ingest_with_quarantine, run_replay_from_offsets
+from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, overwrite_partitions
+from changelake.sources.lake import read_lake
+from changelake.sources.topic import topic_file_stream
+from changelake.streaming.ingest import run_ingest_with_quarantine, run_replay_from_offsets, run_to_end, start_ingest
 from changelake.tables import read_table
 
 
@@ -23,6 +28,37 @@ def test_replay_keeps_the_lake_and_adds_every_record(spark, small_tables_dir):
     assert out.where(F.col("processing_date") == F.lit(day)).count() == read_table(spark, small_tables_dir, "topic_records").count()
 
 
+def test_every_lake_job_works_on_an_ingested_lake(spark, small_tables_dir, scratch):
+    topic = read_table(spark, small_tables_dir, "topic_records")
+    total, ids = topic.count(), latest_per_event(topic).count()
+    without_id = typed_events(topic).where("meta.id IS NULL").count()
+    landing, layout = f"{scratch}/landing", StoreLayout(f"{scratch}/data", f"{scratch}/checkpoints", "changes")
+
+    def ingest(day):
+        topic.write.mode("append").parquet(landing)
+        run_to_end(start_ingest(topic_file_stream(spark, landing), layout, day, trigger=AVAILABLE_NOW))
+
+    def rows_by_day():
+        return {r[0].day: r[1] for r in read_lake(spark, layout.data_path).groupBy("processing_date").count().collect()}
+
+    ingest("2026-04-01")
+    assert rows_by_day() == {1: total}
+    for _ in range(2):
+        run_replay_from_offsets(spark, small_tables_dir, run_date="2026-04-02", lake_path=layout.data_path)
+    assert rows_by_day() == {1: total, 2: 2 * total}
+    before = Counter(map(str, read_lake(spark, layout.data_path).collect()))
+    compact_lake(spark, layout.data_path)
+    assert Counter(map(str, read_lake(spark, layout.data_path).collect())) == before
+    ingest("2026-04-02")
+    assert rows_by_day() == {1: total, 2: 3 * total}
+    overwrite_partitions(records_to_lake_rows(topic, "2026-04-02"), layout.data_path)
+    assert rows_by_day() == {1: total, 2: total}
+    upsert_merge(spark, layout.data_path, topic, "2026-04-03")
+    assert rows_by_day() == {day: n for day, n in {1: without_id, 2: without_id, 3: ids}.items() if n}
+    ingest("2026-04-03")
+    assert rows_by_day()[3] == ids + total
+
+
 def test_quarantine_without_bad_records_is_empty(spark, small_tables_dir, scratch):
     records = read_table(spark, small_tables_dir, "topic_records")
     good = records.where(F.col("value").isNotNull()).limit(1).withColumn("value", F.lit('{"id": 1}').cast("binary"))
