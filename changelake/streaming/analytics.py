@@ -342,10 +342,11 @@ def _decide_copies(key, batches, state: GroupState):
         i = bisect.bisect_left(seen, me)
         keep.append(not (i > 0 and me[0] - seen[i - 1][0] <= horizon))
         bisect.insort(seen, me)
-    newest = max(s[0] for s in seen)
-    seen = sorted(s for s in seen if newest - s[0] <= 2 * horizon)
-    state.update((",".join(f"{a}:{b}:{c}" for a, b, c in seen),))
-    state.setTimeoutTimestamp(newest // 1000 + DEDUP_HORIZON_SECONDS * 1000)
+    # An hour's first and last copy answer for all between them, so an often re-sent id needs little state.
+    first = {s[0] // horizon: s for s in reversed(seen)}
+    last = {s[0] // horizon: s for s in seen}
+    state.update((",".join(f"{a}:{b}:{c}" for a, b, c in sorted({*first.values(), *last.values()})),))
+    state.setTimeoutTimestamp(int(rows["arrived_ms"].max()) + DEDUP_HORIZON_SECONDS * 1000)
     out = rows[keep]
     yield pd.DataFrame({"partition": out["partition"].astype("int32"), "offset": out["offset"].astype("int64"),
                         "event_id": [key[0]] * len(out)})
@@ -354,18 +355,21 @@ def _decide_copies(key, batches, state: GroupState):
 def dedup_by_event_id(records: DataFrame) -> DataFrame:
     """Drop re-sent copies of an event id within one hour of an earlier copy; null ids always pass.
 
-    State per event id holds the recent copies' positions; it is dropped once
-    the watermark on record create time passes the newest copy by an hour.
+    State per event id holds its copies' positions; it is dropped once no copy
+    has arrived for an hour. The watermark is on arrival, not on create time, so
+    a partition that lags behind the others loses no record; at worst, a copy
+    that arrives more than an hour after the last one is kept.
     """
     ids = records.select(
         "partition", "offset",
-        F.col("timestamp").alias("record_time"),
         F.unix_micros("timestamp").alias("record_us"),
         F.from_json(bytes_as_text("value"), "meta STRUCT<id: STRING>").getField("meta").getField("id").alias("event_id"),
     )
     with_id = (
         ids.where(F.col("event_id").isNotNull())
-        .withWatermark("record_time", f"{DEDUP_HORIZON_SECONDS} seconds")
+        .withColumn("arrived", F.current_timestamp())
+        .withColumn("arrived_ms", F.unix_millis("arrived"))
+        .withWatermark("arrived", "0 seconds")
         .groupBy("event_id")
         .applyInPandasWithState(
             _decide_copies, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout

@@ -3,10 +3,11 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changelake.operators.records import typed_events
-from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout
+from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, start_parquet_append
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import topic_file_stream
 from changelake.streaming import analytics
@@ -135,6 +136,21 @@ def test_event_id_dedup_matches_brute_force(spark, tables_dir, scratch):
     assert got == want
 
 
+def test_event_id_dedup_keeps_records_of_a_lagging_partition(spark, scratch):
+    # Made-up records: one partition arrives whole before the other, which covers the same ten hours.
+    for partition in (0, 1):
+        part = records(spark, [f'{{"meta": {{"id": "{partition}-{k}"}}}}' for k in range(10)])
+        hours = F.timestamp_seconds(F.lit(1_770_000_000) + F.row_number().over(Window.orderBy("value")) * 3600)
+        part = part.withColumn("partition", F.lit(partition)).withColumn("timestamp", hours)
+        # The second arrival also repeats every record of its own five minutes later.
+        again = part.withColumn("offset", F.col("offset") + 100).withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 5 MINUTES"))
+        (part.unionByName(again) if partition else part).write.mode("append").parquet(f"{scratch}/landing")
+        kept = analytics.dedup_by_event_id(topic_file_stream(spark, f"{scratch}/landing"))
+        run_to_end(start_parquet_append(kept, f"{scratch}/kept", f"{scratch}/ck", partition_by=None, trigger=AVAILABLE_NOW))
+    ids = [r.event_id for r in spark.read.parquet(f"{scratch}/kept").collect()]
+    assert sorted(ids) == sorted(f"{p}-{k}" for p in (0, 1) for k in range(10))
+
+
 def test_bot_human_split_routes_every_record(spark, tables_dir):
     routes = analytics.run_bot_human_split(spark, tables_dir)
     topic = read_table(spark, tables_dir, "topic_records")
