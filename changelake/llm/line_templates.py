@@ -7,11 +7,14 @@ words are variable fields. Lines of the same leaf and the same template belong
 together. A template must keep most of its words, or it says nothing.
 
 A template is dropped when it recurs across documents that have little else in
-common. Each document carries a family mark, the least leaf hash of its lines,
-which copies and near copies share. A template counts as recurring if it occurs
-in at least ``min_documents`` families, and these are not few against the
-documents that hold it. So copies of a document keep their lines; removing them
-is the near-duplicate stage's work.
+common. So a text speaks for a template only if most of its other lines are its
+own, that is, found in fewer than ``min_documents`` different texts. Its family
+mark is the least leaf hash of these other lines, taken from rare leaves if it
+has any, so that neither the judged line nor other boilerplate makes unrelated
+texts look related; small groups of near copies share a mark. A template recurs
+if it occurs in at least ``min_documents`` families, and these are not few
+against the documents that hold it. So copies of a document keep their lines;
+removing them is the near-duplicate stage's work.
 
 Everything is built from DataFrame functions. Lines are reduced to hashes and
 equal lines are counted before anything is shuffled by template.
@@ -44,31 +47,46 @@ def _leaf(words: Column) -> Column:
 
 
 def line_hashes(docs: DataFrame, text: str) -> DataFrame:
-    """(doc_id, text_hash, family, lines) of each text: leaf and hash of its lines in order, null for blank ones."""
+    """(doc_id, text_hash, lines) of each text: leaf and hash of its lines in order, null for blank ones."""
     hashed = F.transform("words", lambda w: F.when(F.size(w) > 0, F.struct(_leaf(w).alias("leaf"), F.xxhash64(w).alias("line_hash"))))
     return (
         docs.where(F.col(text).isNotNull())
         .select("doc_id", F.xxhash64(text).alias("text_hash"), line_words(F.col(text)).alias("words"))
         .select("doc_id", "text_hash", hashed.alias("lines"))
-        .select("doc_id", "text_hash", F.array_min(F.transform("lines", lambda l: l["leaf"])).alias("family"), "lines")
     )
 
 
+def line_families(hashes: DataFrame, min_documents: int) -> DataFrame:
+    """Distinct (leaf, line_hash, family) of lines in frequent leaves, from texts whose other lines are mostly their own."""
+    lines = hashes.select("text_hash", F.explode("lines").alias("at")).where("at is not null").select("text_hash", "at.*")
+    lines = stored(lines.distinct(), "text-lines")
+    counted = lines.groupBy("leaf", "line_hash").agg(F.count(F.lit(1)).alias("texts"))
+    shared = counted.where(F.col("texts") >= min_documents).select("leaf", "line_hash", F.lit(True).alias("shared"))
+    frequent = counted.groupBy("leaf").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= min_documents)
+    marked = lines.join(frequent.select("leaf", F.lit(True).alias("frequent")), "leaf", "left").join(shared, ["leaf", "line_hash"], "left")
+    texts = marked.fillna(False, ["frequent", "shared"]).groupBy("text_hash").agg(
+        F.count_if("shared").alias("n_shared"), F.count_if(~F.col("shared")).alias("n_own"),
+        F.array_sort(F.collect_set(F.when(~F.col("shared"), F.struct("frequent", "leaf")))).alias("marks"),
+        F.collect_list(F.when(F.col("frequent"), F.struct("leaf", "line_hash", "shared"))).alias("lines"),
+    ).select("n_shared", "n_own", F.slice("marks", 1, 2)["leaf"].alias("marks"), F.explode("lines").alias("at"))
+    own_others = F.col("n_own") - (~F.col("at.shared")).cast("int")
+    shared_others = F.col("n_shared") - F.col("at.shared").cast("int")
+    family = F.get(F.array_remove("marks", F.col("at.leaf")), F.lit(0))
+    found = texts.where(own_others > shared_others).select("at.leaf", "at.line_hash", family.alias("family"))
+    return stored(found.where("family is not null").distinct(), "line-families")
+
+
 def recurring_lines(docs: DataFrame, hashes: DataFrame, min_documents: int, text: str = "text") -> DataFrame:
     """(leaf, line_hash) of all lines, as masked words, whose template recurs across documents."""
+    seen = line_families(hashes, min_documents)
     # Only leaves in enough families can hold a recurring template; this step moves hashes alone.
-    leaves = hashes.select("family", F.explode(F.array_distinct(F.transform("lines", lambda l: l["leaf"]))).alias("leaf"))
-    leaves = leaves.where("leaf is not null").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("families"))
+    leaves = seen.select("leaf", "family").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("families"))
     leaves = stored(leaves.where(F.col("families") >= min_documents).select("leaf"), "leaves")
-    lines = docs.where(F.col(text).isNotNull()).select(line_words(F.col(text)).alias("lines")).select(
-        F.filter("lines", lambda w: F.size(w) > 0).alias("lines")
-    ).select(
-        F.array_min(F.transform("lines", _leaf)).alias("family"), F.explode(F.array_distinct("lines")).alias("words")
-    ).select("family", _leaf(F.col("words")).alias("leaf"), "words")
-    equal = stored(
-        lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "words", "family").agg(F.count(F.lit(1)).alias("documents")), "equal-lines"
-    ).withColumn("line_hash", F.xxhash64("words"))
-    distinct = equal.groupBy("leaf", "line_hash").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("families"))
+    lines = docs.where(F.col(text).isNotNull()).select(F.explode(F.array_distinct(line_words(F.col(text)))).alias("words"))
+    lines = lines.where(F.size("words") > 0).select(_leaf(F.col("words")).alias("leaf"), "words")
+    equal = stored(lines.join(leaves, "leaf", "left_semi").distinct(), "equal-lines").withColumn("line_hash", F.xxhash64("words"))
+    families = seen.groupBy("leaf", "line_hash").agg(F.count(F.lit(1)).alias("families"))
+    distinct = equal.join(families, ["leaf", "line_hash"], "left").fillna(0, ["families"])
     fields = distinct.select("leaf", "line_hash", "families", F.posexplode("words").alias("place", "word"))
     fixed = fields.groupBy("leaf", "place", "word").agg(F.sum("families").alias("n")).where(F.col("n") >= min_documents)
     # Most lines of a large leaf have few variable fields, so these are listed and not the fixed ones.
@@ -81,10 +99,12 @@ def recurring_lines(docs: DataFrame, hashes: DataFrame, min_documents: int, text
     templates = distinct.join(variable, ["leaf", "line_hash"], "left").select("leaf", "line_hash", template.alias("words")).where(
         F.size(F.filter("words", lambda w: w != VARIABLE)) >= FIXED_SHARE * F.size("words")
     ).select("leaf", "line_hash", F.xxhash64("words").alias("template"))
+    held = hashes.select(F.explode(F.array_distinct("lines")).alias("at")).where("at is not null").select("at.*")
+    held = held.groupBy("leaf", "line_hash").agg(F.count(F.lit(1)).alias("documents")).join(templates, ["leaf", "line_hash"])
+    held = held.groupBy("leaf", "template").agg(F.sum("documents").alias("documents"))
     spread = (
-        equal.select("leaf", "line_hash", "family", "documents").join(templates, ["leaf", "line_hash"])
-        .groupBy("leaf", "template", "family").agg(F.sum("documents").alias("documents"))
-        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families"), F.sum("documents").alias("documents"))
+        seen.join(templates, ["leaf", "line_hash"]).select("leaf", "template", "family").distinct()
+        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families")).join(held, ["leaf", "template"])
         .where((F.col("families") >= min_documents) & (F.col("families") >= FAMILY_SHARE * F.col("documents")))
     )
     return templates.join(spread, ["leaf", "template"], "left_semi").select("leaf", "line_hash")

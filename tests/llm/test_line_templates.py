@@ -28,6 +28,14 @@ def test_templates_go_and_prose_and_copies_stay(spark):
     assert all(rows[i]["__dropped"] == (2 if i < 60 else 0) and rows[i]["leaf"] == "clash" for i in rows)
 
 
+def test_lines_go_whatever_their_hash(spark):
+    random.seed(3)
+    footers = [(f"{prose(6)} footer", f"{prose(7)} notice") for _ in range(12)]
+    texts = ["\n".join([prose(9), prose(8), prose(10), *pair]) for pair in footers for _ in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["__dropped"] for r in drop_recurring_lines(docs).collect()} == {2}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_recurring_lines(docs).collect() == []
