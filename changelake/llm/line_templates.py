@@ -12,9 +12,9 @@ own, that is, found in fewer than ``min_documents`` different texts. Its family
 mark is the least leaf hash of these other lines, taken from rare leaves if it
 has any, so that neither the judged line nor other boilerplate makes unrelated
 texts look related; small groups of near copies share a mark. A template recurs
-if it occurs in at least ``min_documents`` families, and these are not few
-against the documents that hold it. So copies of a document keep their lines;
-removing them is the near-duplicate stage's work.
+if it occurs in at least ``min_documents`` families, however many copies hold it
+too. Copies of a document keep the lines that only they share; removing them is
+the near-duplicate stage's work.
 
 Everything is built from DataFrame functions. Lines are reduced to hashes and
 equal lines are counted before anything is shuffled by template.
@@ -31,8 +31,6 @@ DEPTH = 3
 VARIABLE = "<*>"
 #: Share of a template's words that must be fixed.
 FIXED_SHARE = 0.6
-#: Least ratio of families to documents among the documents with a template.
-FAMILY_SHARE = 0.1
 
 
 def line_words(text: Column) -> Column:
@@ -99,13 +97,9 @@ def recurring_lines(docs: DataFrame, hashes: DataFrame, min_documents: int, text
     templates = distinct.join(variable, ["leaf", "line_hash"], "left").select("leaf", "line_hash", template.alias("words")).where(
         F.size(F.filter("words", lambda w: w != VARIABLE)) >= FIXED_SHARE * F.size("words")
     ).select("leaf", "line_hash", F.xxhash64("words").alias("template"))
-    held = hashes.select(F.explode(F.array_distinct("lines")).alias("at")).where("at is not null").select("at.*")
-    held = held.groupBy("leaf", "line_hash").agg(F.count(F.lit(1)).alias("documents")).join(templates, ["leaf", "line_hash"])
-    held = held.groupBy("leaf", "template").agg(F.sum("documents").alias("documents"))
     spread = (
         seen.join(templates, ["leaf", "line_hash"]).select("leaf", "template", "family").distinct()
-        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families")).join(held, ["leaf", "template"])
-        .where((F.col("families") >= min_documents) & (F.col("families") >= FAMILY_SHARE * F.col("documents")))
+        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families")).where(F.col("families") >= min_documents)
     )
     return templates.join(spread, ["leaf", "template"], "left_semi").select("leaf", "line_hash")
 

@@ -36,6 +36,17 @@ def test_lines_go_whatever_their_hash(spark):
     assert {r["__dropped"] for r in drop_recurring_lines(docs).collect()} == {2}
 
 
+def test_copies_neither_protect_a_line_nor_lose_their_own(spark):
+    random.seed(4)
+    footer = "All rights reserved by the made-up press"
+    own = [prose(9) for _ in range(8)]
+    near = ["\n".join([*own[:k % 8], prose(7), *own[k % 8 + 1:]]) for k in range(300)]
+    texts = ["\n".join([*own, footer])] * 400 + ["\n".join([prose(9), prose(8), footer]) for _ in range(30)] + near
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == [t.removesuffix("\n" + footer) for t in texts]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_recurring_lines(docs).collect() == []
