@@ -178,8 +178,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     changed = (np.diff(piece[0], prepend=-1) != 0) | (np.diff(piece[1], prepend=-1) != 0)
     weights, stay = fit_field(features, np.cumsum(changed), lines["label"].to_numpy(float))
     known = texts.join(F.broadcast(labelled_sample(labels, "quality", 8 * sample)), "doc_id")
-    known = with_good_share(known, weights, stay).select("__good_share", "label").toPandas()
-    return QualityModel(weights, stay, fit_logistic(known[["__good_share"]].to_numpy(), known["label"].to_numpy()))
+    known = with_good_share(known, weights, stay).select("__good_share", "label", "weight").toPandas()
+    curve = fit_logistic(known[["__good_share"]].to_numpy(), known["label"].to_numpy(), known["weight"].to_numpy())
+    return QualityModel(weights, stay, curve)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

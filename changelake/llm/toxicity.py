@@ -207,8 +207,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str, sample: int = SAMPLE)
     models = fit_class_models(docs.select("doc_id", "text").join(F.broadcast(learned), "doc_id"))
     scored = stored(passage_evidence(docs, models, shared_probability(docs, models)), "evidence")
     curve = labelled_sample(labels.where(last), "toxic", 10 * sample)
-    known = scored.join(curve, "doc_id").select("evidence", "n_words", "label").toPandas()
-    weights = fit_logistic(_shape(known["evidence"], np.log1p(known["n_words"])), known["label"].to_numpy())
+    known = scored.join(curve, "doc_id").select("evidence", "n_words", "label", "weight").toPandas()
+    weights = fit_logistic(_shape(known["evidence"], np.log1p(known["n_words"])), known["label"].to_numpy(), known["weight"].to_numpy())
     size = F.log1p("n_words")
     score = probability(weights, F.col("evidence"), size, F.col("evidence") * size)
     return scored.select(

@@ -105,3 +105,13 @@ def test_scores_of_odd_rows(spark, scratch):
     for scores in (line_quality.quality_scores(spark, scratch), toxicity.toxicity_scores(spark, scratch)):
         rows = scores.toPandas()
         assert len(rows) == len(ODD_TEXTS) and rows.score.between(0, 1).all()
+
+
+def test_probabilities_keep_the_class_shares_of_all_labels(spark, scratch):
+    rows = [(i, "the same plain words in every text", int(i % 10 > 0), int(i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    good = line_quality.fit_quality(table, table, sample=10).score(table).toPandas()["__quality"]
+    assert good.mean() == pytest.approx(0.9, abs=0.01)
+    assert toxicity.toxicity_scores(spark, scratch, sample=5).toPandas().score.mean() == pytest.approx(0.1, abs=0.05)
