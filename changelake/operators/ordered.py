@@ -1,4 +1,4 @@
-"""Previous-row lookups within an ordered group, split so that one hot group cannot swamp a task.
+"""Previous-row lookups and running sums within an ordered group, split so that one hot group cannot swamp a task.
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task. Here each key is cut into buckets of its ordering value (a day of
@@ -38,3 +38,25 @@ def with_previous(
     return joined.withColumn(prev_name, F.coalesce("__prev_in_bucket", "__prev_bucket_last")).drop(
         "__bucket", "__pos", "__prev_in_bucket", "__prev_bucket_last"
     )
+
+
+def with_running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the row and all rows before it, within ``keys``.
+
+    A value of one numbers the rows from 1. The same rules hold for ``bucket`` and ``keys`` as above.
+    """
+    b = df.withColumn("__bucket", bucket).withColumn("__value", value.cast("bigint"))
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    so_far = Window.partitionBy(*keys, "__bucket").orderBy(*ascending).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*keys, "__bucket").agg(F.sum("__value").alias("__total"))
+    before = totals.select(*keys, "__bucket", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"))
+    summed = b.withColumn("__so_far", F.sum("__value").over(so_far)).join(before, [*keys, "__bucket"])
+    return summed.withColumn(name, F.col("__before") + F.col("__so_far")).drop("__bucket", "__value", "__so_far", "__before")

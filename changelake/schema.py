@@ -112,6 +112,21 @@ SITES_SCHEMA = StructType(
     ]
 )
 
+# One row per revision of a page's text.
+PAGE_REVISION_SCHEMA = StructType(
+    [
+        StructField("rev_id", LongType()),
+        StructField("parent_id", LongType()),
+        StructField("wiki", StringType()),
+        StructField("page_id", LongType()),
+        StructField("title", StringType()),
+        StructField("timestamp", TimestampType()),
+        StructField("user", StringType()),
+        StructField("length", LongType()),
+        StructField("sha1", StringType()),
+    ]
+)
+
 # Every declared field read as raw JSON text: used to tell a wrongly typed
 # value (text present, typed value null) from an absent or null one.
 EVENT_TEXT_SCHEMA = StructType(

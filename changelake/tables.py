@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changelake.schema import CAPTURE_FRAME_SCHEMA, LAKE_SCHEMA, SITES_SCHEMA, TOPIC_RECORD_SCHEMA
+from changelake.schema import CAPTURE_FRAME_SCHEMA, LAKE_SCHEMA, PAGE_REVISION_SCHEMA, SITES_SCHEMA, TOPIC_RECORD_SCHEMA
 
 TOPIC_RECORDS = "topic_records"
 CAPTURE_FRAMES = "capture_frames"
 LAKE_CHANGES = "lake_changes"
 SITES = "sites"
+PAGE_REVISIONS = "page_revisions"
 
 TABLE_SCHEMAS = {
     TOPIC_RECORDS: TOPIC_RECORD_SCHEMA,
     CAPTURE_FRAMES: CAPTURE_FRAME_SCHEMA,
     LAKE_CHANGES: LAKE_SCHEMA,
     SITES: SITES_SCHEMA,
+    PAGE_REVISIONS: PAGE_REVISION_SCHEMA,
 }
 
 

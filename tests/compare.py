@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ["topic_records", "capture_frames", "lake_changes", "sites"]
+TABLES = ["topic_records", "capture_frames", "lake_changes", "sites", "page_revisions"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
