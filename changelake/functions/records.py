@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changelake.schema import EVENT_SCHEMA, EVENT_TEXT_SCHEMA, JSON_TO_COLUMN
+from changelake.schema import EVENT_SCHEMA, EVENT_TEXT_SCHEMA, EXTRA_FIELDS, JSON_TO_COLUMN, WIDE_EVENT_SCHEMA
 
 ColumnOrName = Column | str
 
@@ -36,6 +36,20 @@ def parse_event(text: ColumnOrName) -> Column:
     return F.from_json(_col(text), EVENT_SCHEMA)
 
 
+def parse_wide_event(text: ColumnOrName) -> Column:
+    """The lenient parse with the fields that the declared schema drops as well."""
+    return F.from_json(_col(text), WIDE_EVENT_SCHEMA)
+
+
+def extra_columns(parsed: ColumnOrName) -> list[Column]:
+    """The columns of a wide event that the declared schema drops."""
+    return [
+        (_col(parsed).getField(name) if part is None else _col(parsed).getField(name).getField(part)).alias(column)
+        for name, _, columns in EXTRA_FIELDS
+        for column, part in columns.items()
+    ]
+
+
 def parse_event_text(text: ColumnOrName) -> Column:
     """Every declared field of event JSON as raw JSON text (null when absent or JSON null)."""
     return F.from_json(_col(text), EVENT_TEXT_SCHEMA)

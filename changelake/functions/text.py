@@ -105,6 +105,27 @@ def percent_decode(c: ColumnOrName) -> Column:
     return F.try_url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
 
 
+# Percent-escapes of one well-formed UTF-8 character, by its number of bytes.
+_ESCAPED_CHARACTER = "|".join([
+    "%[0-7]H",
+    "%(?:C[2-9A-F]|DH)%T",
+    "%(?:E0%[AB]H|E[1-9A-CEF]%T|ED%[89]H)%T",
+    "%(?:F0%[9AB]H|F[1-3]%T|F4%8H)%T%T",
+]).replace("T", "[89AB]H").replace("H", "[0-9A-F]")
+_ESCAPES_PATTERN = f"(?i)(?:{_ESCAPED_CHARACTER})+"
+
+
+def percent_decode_lenient(c: ColumnOrName) -> Column:
+    """Percent-decoding as UTF-8 in which malformed escapes stay as they are."""
+    x = _col(c)
+    pieces = F.regexp_extract_all(x, F.lit(f"{_ESCAPES_PATTERN}|[^%]+|%"), 0)
+    decoded = F.transform(
+        pieces,
+        lambda p: F.when(p.startswith("%") & (F.length(p) > 1), F.unhex(F.replace(p, F.lit("%"))).cast("string")).otherwise(p),
+    )
+    return F.when(x.contains("%"), F.array_join(decoded, "")).otherwise(x)
+
+
 @F.pandas_udf(BooleanType())
 def is_nfc(texts: pd.Series) -> pd.Series:
     """True when the text equals its Unicode NFC form (no built-in Spark expression says this)."""

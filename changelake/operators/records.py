@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from changelake.functions.records import (
     bytes_as_text,
     event_columns,
+    extra_columns,
     parse_event,
+    parse_wide_event,
     run_date_column,
     utc_date_of_epoch,
 )
-from changelake.schema import LAKE_COLUMNS, META_FIELDS, PROCESSING_DATE
+from changelake.schema import LAKE_COLUMNS, META_FIELDS, PROCESSING_DATE, WIDE_LAKE_SCHEMA
 
 RunDate = _dt.date | str | Column | None
 
@@ -35,6 +37,13 @@ def typed_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     return parsed.select(*keep, *event_columns("__event"))
 
 
+def wide_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``typed_events`` with the fields that the declared schema drops as further columns."""
+    keep = keep or []
+    parsed = records.select(*keep, parse_wide_event(bytes_as_text("value")).alias("__event"))
+    return parsed.select(*keep, *event_columns("__event"), *extra_columns("__event"))
+
+
 def stamp_processing_date(events: DataFrame, run_date: RunDate = None) -> DataFrame:
     """Add ``processing_date``: the run date, never the event's own date."""
     return events.withColumn(PROCESSING_DATE, run_date_column(run_date))
@@ -45,6 +54,11 @@ def records_to_lake_rows(records: DataFrame, run_date: RunDate = None) -> DataFr
     return typed_events(records).transform(lambda df: stamp_processing_date(df, run_date)).select(*LAKE_COLUMNS)
 
 
+def records_to_wide_lake_rows(records: DataFrame, run_date: RunDate = None) -> DataFrame:
+    """Topic records to rows of the widened lake. One row per record."""
+    return stamp_processing_date(wide_events(records), run_date).select(*WIDE_LAKE_SCHEMA.names)
+
+
 def expand_meta(lake: DataFrame) -> DataFrame:
     """Flatten the lake's nested ``meta`` so all 25 leaves are columns."""
     meta_cols = [F.col("meta").getField(m).alias(f"meta_{m}") for m in META_FIELDS]

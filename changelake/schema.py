@@ -76,6 +76,27 @@ LAKE_SCHEMA = StructType(
 )
 LAKE_COLUMNS = [f.name for f in LAKE_SCHEMA.fields]
 
+# Event fields that the declared schema drops: JSON field, its type, and the lake columns that hold it.
+EXTRA_FIELDS = [
+    ("minor", BooleanType(), {"minor": None}),
+    ("patrolled", BooleanType(), {"patrolled": None}),
+    ("length", LongType(), {"length_old": "old", "length_new": "new"}),
+    ("revision", LongType(), {"revision_old": "old", "revision_new": "new"}),
+    ("log_type", StringType(), {"log_type": None}),
+    ("log_action", StringType(), {"log_action": None}),
+]
+WIDE_EVENT_SCHEMA = StructType(
+    EVENT_SCHEMA.fields
+    + [
+        StructField(name, StructType([StructField(part, kind) for part in columns.values()]) if None not in columns.values() else kind)
+        for name, kind, columns in EXTRA_FIELDS
+    ]
+)
+EXTRA_COLUMNS = {column: kind for _, kind, columns in EXTRA_FIELDS for column in columns}
+WIDE_LAKE_SCHEMA = StructType(
+    LAKE_SCHEMA.fields[:-1] + [StructField(column, kind) for column, kind in EXTRA_COLUMNS.items()] + LAKE_SCHEMA.fields[-1:]
+)
+
 # The record envelope of Spark's Kafka source.
 TOPIC_RECORD_SCHEMA = StructType(
     [

@@ -3,12 +3,10 @@
 Aggregations run in Structured Streaming's state store, keyed by their
 grouping columns, and survive restarts through the checkpoint. Results that
 must never lose a late record run without a watermark in update mode; each
-micro-batch's changed rows are merged into a result table partitioned by day
-(or, for editor sessions, by a hash bucket of the editor), rewriting only
-the partitions it touched. A replayed batch re-emits the same full values,
-so the merge is idempotent and a restart neither loses nor double-counts a
-batch. Editor sessions are kept per editor in ``applyInPandasWithState``,
-since a late change can bridge two stored sessions.
+micro-batch appends its changed rows to an update log, whose readers see the
+latest row of each key (``changelake.sinks.updates``). Editor sessions are kept
+per editor in ``applyInPandasWithState``, since a late change can bridge two
+stored sessions.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ import bisect
 import json
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +26,7 @@ from changelake.functions.shipping import ship_by_value
 from changelake.operators.records import RunDate, typed_events
 from changelake.sinks.lake import AVAILABLE_NOW, start_parquet_append, with_trigger
 from changelake.sinks.topic import start_topic_file_sink
+from changelake.sinks.updates import read_latest, start_update_log
 from changelake.streaming.ingest import RUN_DATE, dated_lake_rows, run_to_end, write_batch_idempotent
 from changelake.tables import TOPIC_RECORDS, stream_table
 from changelake.workspace import run_folder
@@ -53,48 +51,6 @@ def _event_time(events: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------
-# Merging update-mode output into a day-partitioned result table.
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_by_key(batch: DataFrame, path: str, keys: list[str], day: str) -> None:
-    """Upsert ``batch`` rows into the table at ``path`` by ``keys``, rewriting only the touched days."""
-    spark = batch.sparkSession
-    updates = batch.persist()
-    existing = _existing(spark, path)
-    if existing is None:
-        merged = updates
-    else:
-        touched = updates.select(day).distinct()
-        old = existing.select(*updates.columns).join(touched, on=day, how="left_semi")
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
-    updates.unpersist()
-
-
-def start_merged_aggregation(
-    aggregated: DataFrame, path: str, checkpoint_path: str, keys: list[str], day: str, trigger: dict | None = None
-) -> StreamingQuery:
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _id: merge_by_key(batch, path, keys, day))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return with_trigger(writer, trigger).start()
-
-
-def _read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 # ---------------------------------------------------------------------------
 
 
@@ -111,7 +67,6 @@ def minute_counts(events: DataFrame) -> DataFrame:
             F.col("w.end").alias("window_end"),
             "changes",
             "bot_changes",
-            F.to_date(F.col("w.start")).alias("window_day"),
         )
     )
 
@@ -123,11 +78,8 @@ def run_windowed_counts_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """One-minute event-time counts per site from the topic stream, kept current in a result table."""
     run = run_folder(spark, "minute_counts")
     counts = minute_counts(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
-    run_to_end(start_merged_aggregation(
-        counts, f"{run}/data/minute_counts", f"{run}/checkpoints/minute_counts",
-        ["wiki", "window_start"], "window_day", AVAILABLE_NOW,
-    ))
-    return _read_result(spark, f"{run}/data/minute_counts", WINDOW_COUNT_COLUMNS)
+    run_to_end(start_update_log(counts, f"{run}/data/minute_counts", f"{run}/checkpoints/minute_counts", AVAILABLE_NOW))
+    return read_latest(spark, f"{run}/data/minute_counts", ["wiki", "window_start"]).select(*WINDOW_COUNT_COLUMNS)
 
 
 def sliding_rates(events: DataFrame) -> DataFrame:
@@ -143,7 +95,6 @@ def sliding_rates(events: DataFrame) -> DataFrame:
             F.col("w.end").alias("window_end"),
             "changes",
             (F.col("changes") / F.lit(10.0)).alias("per_minute"),
-            F.to_date(F.col("w.start")).alias("window_day"),
         )
     )
 
@@ -152,10 +103,8 @@ def run_sliding_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute windows sliding every minute per site from the topic stream, kept in a result table."""
     run = run_folder(spark, "sliding_rates")
     rates = sliding_rates(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
-    run_to_end(start_merged_aggregation(
-        rates, f"{run}/data/rates", f"{run}/checkpoints/rates", ["wiki", "window_start"], "window_day", AVAILABLE_NOW,
-    ))
-    return _read_result(spark, f"{run}/data/rates", ["wiki", "window_start", "window_end", "changes", "per_minute"])
+    run_to_end(start_update_log(rates, f"{run}/data/rates", f"{run}/checkpoints/rates", AVAILABLE_NOW))
+    return read_latest(spark, f"{run}/data/rates", ["wiki", "window_start"])
 
 
 def daily_summary(events: DataFrame) -> DataFrame:
@@ -175,49 +124,18 @@ def daily_summary(events: DataFrame) -> DataFrame:
 
 
 def run_daily_wiki_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily per-site summary from the topic stream, merged in place batch by batch."""
+    """Daily per-site summary from the topic stream, brought up to date batch by batch."""
     run = run_folder(spark, "daily_summary")
     summary = daily_summary(_events(stream_table(spark, tables_dir, TOPIC_RECORDS)))
-    run_to_end(start_merged_aggregation(
-        summary, f"{run}/data/summary", f"{run}/checkpoints/summary", ["wiki", "event_date"], "event_date",
-        AVAILABLE_NOW,
-    ))
-    return _read_result(
-        spark, f"{run}/data/summary", ["wiki", "event_date", "changes", "bot_changes", "new_pages", "last_event"]
-    )
+    run_to_end(start_update_log(summary, f"{run}/data/summary", f"{run}/checkpoints/summary", AVAILABLE_NOW))
+    return read_latest(spark, f"{run}/data/summary", ["wiki", "event_date"])
 
 
 # ---------------------------------------------------------------------------
 
-SESSION_GAP = "30 minutes"
-SESSION_COLUMNS = ["user", "session_start", "session_end", "changes", "wikis", "bot"]
-
-
-def user_sessions(events: DataFrame) -> DataFrame:
-    """Each editor's changes grouped into sessions split by more than 30 minutes of inactivity."""
-    timed = events.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "event_time", instant_of_epoch("timestamp")
-    )
-    return (
-        timed.groupBy("user", F.session_window("event_time", SESSION_GAP).alias("s"))
-        .agg(
-            F.count(F.lit(1)).alias("changes"),
-            F.collect_set("wiki").alias("__wikis"),
-            F.max(F.coalesce(F.col("bot"), F.lit(False))).alias("bot"),
-        )
-        .select(
-            "user",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
-            "changes",
-            F.size("__wikis").cast("bigint").alias("wikis"),
-            "bot",
-        )
-    )
 
 
 SESSION_GAP_SECONDS = 1800
-SESSION_BUCKETS = 256
 _SESSION_STATE = StructType([StructField("sessions", StringType())])
 _SESSION_OUT = StructType(
     [
@@ -290,19 +208,12 @@ def _session_rows(sessions: DataFrame) -> DataFrame:
         "changes",
         "wikis",
         "bot",
-        F.pmod(F.xxhash64("user"), F.lit(SESSION_BUCKETS)).alias("user_bucket"),
     )
 
 
 def start_user_sessions(events: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None):
     """Keep a session table current: each batch replaces the sessions of the editors it touched."""
-    writer = (
-        incremental_sessions(events)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _id: merge_by_key(_session_rows(batch), path, ["user"], "user_bucket"))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return with_trigger(writer, trigger).start()
+    return start_update_log(_session_rows(incremental_sessions(events)), path, checkpoint_path, trigger)
 
 
 def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +221,7 @@ def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "sessions")
     events = _events(stream_table(spark, tables_dir, TOPIC_RECORDS))
     run_to_end(start_user_sessions(events, f"{run}/data/sessions", f"{run}/checkpoints/sessions", AVAILABLE_NOW))
-    return _read_result(spark, f"{run}/data/sessions", SESSION_COLUMNS)
+    return read_latest(spark, f"{run}/data/sessions", ["user"])
 
 
 # ---------------------------------------------------------------------------

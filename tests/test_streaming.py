@@ -10,6 +10,7 @@ from changelake.operators.records import typed_events
 from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, start_parquet_append
 from changelake.sources.lake import read_lake
 from changelake.sources.topic import topic_file_stream
+from changelake.sinks.updates import read_latest, start_update_log
 from changelake.streaming import analytics
 from changelake.streaming.ingest import run_to_end, split_valid_and_quarantined, start_ingest
 from changelake.tables import read_table
@@ -49,26 +50,24 @@ def test_windowed_stream_equals_batch(spark, tables_dir, scratch):
     run = f"{scratch}/w"
     stream = analytics.minute_counts(analytics._events(
         topic_file_stream(spark, f"{tables_dir}/topic_records.parquet")))
-    run_to_end(analytics.start_merged_aggregation(stream, f"{run}/out", f"{run}/ck", ["wiki", "window_start"],
-                                                  "window_day", AVAILABLE_NOW))
-    got = Counter(tuple(r) for r in spark.read.parquet(f"{run}/out").select(*analytics.WINDOW_COUNT_COLUMNS).collect())
+    run_to_end(start_update_log(stream, f"{run}/out", f"{run}/ck", AVAILABLE_NOW))
+    got = Counter(tuple(r) for r in read_latest(spark, f"{run}/out", ["wiki", "window_start"]).select(*analytics.WINDOW_COUNT_COLUMNS).collect())
     batch = analytics.minute_counts(analytics._events(read_table(spark, tables_dir, "topic_records")))
     want = Counter(tuple(r) for r in batch.select(*analytics.WINDOW_COUNT_COLUMNS).collect())
     assert got == want
 
 
-def test_daily_summary_merge_is_idempotent_across_arrivals(spark, tables_dir, scratch):
+def test_daily_summary_holds_across_arrivals(spark, tables_dir, scratch):
     topic = read_table(spark, tables_dir, "topic_records")
     landing, run = f"{scratch}/landing", f"{scratch}/summary"
     topic.where(F.col("partition") % 2 == 0).write.parquet(f"{landing}/a1")
     cols = ["wiki", "event_date", "changes", "bot_changes", "new_pages", "last_event"]
     for arrival in ("a2", None):
         summary = analytics.daily_summary(analytics._events(topic_file_stream(spark, landing)))
-        run_to_end(analytics.start_merged_aggregation(summary, f"{run}/out", f"{run}/ck", ["wiki", "event_date"],
-                                                      "event_date", AVAILABLE_NOW))
+        run_to_end(start_update_log(summary, f"{run}/out", f"{run}/ck", AVAILABLE_NOW))
         if arrival:
             topic.where(F.col("partition") % 2 == 1).write.parquet(f"{landing}/{arrival}")
-    got = Counter(tuple(r) for r in spark.read.parquet(f"{run}/out").select(*cols).collect())
+    got = Counter(tuple(r) for r in read_latest(spark, f"{run}/out", ["wiki", "event_date"]).select(*cols).collect())
     want = Counter(tuple(r) for r in analytics.daily_summary(analytics._events(topic)).select(*cols).collect())
     assert got == want
 
@@ -96,22 +95,6 @@ def _brute_sessions(rows):
     return out
 
 
-def test_sessions_match_brute_force(spark, tables_dir, scratch):
-    events = typed_events(read_table(spark, tables_dir, "topic_records"))
-    rows = events.where("user IS NOT NULL AND timestamp IS NOT NULL").select("user", "timestamp", "wiki", "bot").collect()
-    want = _brute_sessions(rows)
-    stream = analytics.user_sessions(analytics._events(topic_file_stream(spark, f"{tables_dir}/topic_records.parquet")))
-    q = (stream.writeStream.outputMode("complete").format("memory").queryName("sessions_check")
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    run_to_end(q)
-    got = {
-        (r.user, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp()),
-         int(r.session_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.changes, r.wikis, r.bot)
-        for r in spark.table("sessions_check").collect()
-    }
-    assert got == want
-
-
 def test_event_id_dedup_matches_brute_force(spark, tables_dir, scratch):
     topic = read_table(spark, tables_dir, "topic_records")
     ids = topic.select(
@@ -177,7 +160,7 @@ def test_incremental_sessions_match_brute_force_across_arrivals(spark, tables_di
     got = {
         (r.user, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp()),
          int(r.session_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.changes, r.wikis, r.bot)
-        for r in spark.read.parquet(f"{scratch}/out").collect()
+        for r in read_latest(spark, f"{scratch}/out", ["user"]).collect()
     }
     assert got == want
 
