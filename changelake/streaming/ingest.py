@@ -20,7 +20,7 @@ from changelake.operators.records import RunDate, records_to_lake_rows, stamp_pr
 from changelake.schema import LAKE_COLUMNS, PROCESSING_DATE
 from changelake.sinks.lake import AVAILABLE_NOW, StoreLayout, overwrite_partitions, start_lake_append, start_parquet_append, with_trigger
 from changelake.sources.lake import read_lake
-from changelake.sources.topic import from_offsets, topic_file_stream
+from changelake.sources.topic import from_offsets, kafka_topic_stream, starting_offsets_json, topic_file_stream
 from changelake.tables import TOPIC_RECORDS, read_table, stream_table, table_path
 from changelake.workspace import run_folder
 
@@ -115,6 +115,26 @@ def run_replay_from_offsets(
     return read_lake(spark, lake_path)
 
 
+def start_kafka_replay(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    start_offsets: dict[int, int],
+    partitions: int,
+    lake_path: str,
+    checkpoint_path: str,
+    run_date: RunDate = None,
+    trigger: dict | None = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Replay a Kafka topic of ``partitions`` partitions from chosen offsets into an existing lake.
+
+    Partitions without an offset start at their earliest record. The checkpoint
+    must be new: a known one resumes where its stream ended.
+    """
+    records = kafka_topic_stream(spark, bootstrap_servers, topic, starting_offsets_json(topic, start_offsets, partitions))
+    return start_lake_append(records_to_lake_rows(records, run_date), lake_path, checkpoint_path, trigger)
+
+
 def materialize_lake(spark: SparkSession, tables_dir: str) -> str:
     """Write the lake table as a date-partitioned folder in scratch space; returns its path."""
     path = f"{run_folder(spark, 'lake')}/{DATASET}"

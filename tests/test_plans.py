@@ -32,10 +32,10 @@ def test_date_range_prunes_partitions(spark, small_tables_dir, scratch):
     assert dates and all(str(d) >= "2026-02-03" and str(d) <= "2026-02-05" for d in dates)
 
 
-def test_publish_plan_has_no_shuffle(spark, small_tables_dir):
+def test_publish_plan_has_no_shuffle_and_no_python(spark, small_tables_dir):
     from changelake.streaming.publish import checked_payloads, publish_log, strict_records
 
     frames = read_table(spark, small_tables_dir, "capture_frames")
     for df in (strict_records(checked_payloads(frames)), publish_log(checked_payloads(frames))):
         p = plan(df)
-        assert "Exchange" not in p and "ArrowEvalPython" in p
+        assert "Exchange" not in p and "Python" not in p

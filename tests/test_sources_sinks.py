@@ -4,11 +4,16 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
-from changelake.sinks.topic import to_topic_records
+from changelake.sinks.topic import KafkaTopic, to_topic_records
+from changelake.sources.capture import capture_frame_stream
 from changelake.sources.topic import from_offsets, starting_offsets_json
+from changelake.streaming import ingest
 from changelake.streaming.ingest import run_store_destination
-from changelake.tables import read_table
+from changelake.streaming.publish import start_publish
+from changelake.tables import read_table, stream_table
 
 
 def test_starting_offsets_name_every_partition():
@@ -61,3 +66,34 @@ def test_command_line_finds_every_job():
     found = jobs()
     assert {"ingest_job", "publish_with_rejects", "changes_by_wiki_type", "revert_report", "comment_link_rank"} <= set(found)
     assert all(callable(fn) for fn in found.values())
+
+
+def test_kafka_topic_gets_keyed_records(spark, monkeypatch, scratch):
+    # No broker is needed: the writers only note what they would do.
+    calls = []
+    for writer, last in ((DataStreamWriter, "start"), (DataFrameWriter, "save")):
+        monkeypatch.setattr(writer, "format", lambda self, source: calls.append({"format": source}) or self)
+        monkeypatch.setattr(writer, "option", lambda self, k, v: calls[-1].update({k: v}) or self)
+        monkeypatch.setattr(writer, "options", lambda self, **o: calls[-1].update(o) or self)
+        monkeypatch.setattr(writer, last, lambda self: calls[-1].update(columns=self._df.columns))
+    topic = KafkaTopic("changes", "broker:9092", {"kafka.acks": "all"})
+    frames = capture_frame_stream(spark, f"{scratch}/{{captures}}")
+    start_publish(frames, topic, f"{scratch}/ck")
+    topic.write_batch(spark.createDataFrame([(b"k", b"v", "sent")], "key binary, value binary, status string"), 3)
+    common = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "changes", "kafka.acks": "all", "columns": ["key", "value"]}
+    assert calls == [common | {"checkpointLocation": f"{scratch}/ck"}, common]
+
+
+def test_kafka_replay_starts_at_the_offsets(spark, small_tables_dir, monkeypatch, scratch):
+    asked = []
+
+    def subscribe(session, servers, topic, starting_offsets):
+        asked.append((servers, topic, json.loads(starting_offsets)))
+        return from_offsets(stream_table(session, small_tables_dir, "topic_records"), {0: 20})
+
+    monkeypatch.setattr(ingest, "kafka_topic_stream", subscribe)
+    lake = ingest.materialize_lake(spark, small_tables_dir)
+    ingest.run_to_end(ingest.start_kafka_replay(spark, "broker:9092", "changes", {0: 20}, 2, lake, f"{scratch}/ck", "2026-04-01"))
+    assert asked == [("broker:9092", "changes", {"changes": {"0": 20, "1": -2}})]
+    replayed = from_offsets(read_table(spark, small_tables_dir, "topic_records"), {0: 20}).count()
+    assert ingest.read_lake(spark, lake).where("processing_date = '2026-04-01'").count() == replayed > 0
