@@ -17,8 +17,9 @@ first documents of its postings, those it meets most often, which links most
 groups with a few comparisons each. Only pairs of documents that are not yet in
 one group are left. They are compared in blocks, so a posting of any length is
 complete and spread over tasks, and each pair is compared in one posting only.
-All links are confirmed on the full sets, which are sent to the blocks that
-still hold a pair of alike signatures, not to every such pair.
+All links are confirmed on the full sets. These are only built for documents whose
+size and signature agree with those of another one, and are sent to the blocks that
+hold such a pair, not to every pair.
 """
 
 from __future__ import annotations
@@ -115,6 +116,16 @@ def postings(distinct: DataFrame) -> DataFrame:
     return listed.select("id", "size", "prefix", F.explode("at.token").alias("token"))
 
 
+def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose set sizes and signatures allow a similarity of ``percent``."""
+    for side in ("a", "b"):
+        known = distinct.select(F.col("id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("signature").alias(f"signature_{side}"))
+        pairs = pairs.join(known, side)
+    same = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, one: n + one)
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.where(near & (same >= MATCHES)).select("a", "b")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -216,8 +227,8 @@ def _alike(table: pa.RecordBatch, cell: np.ndarray) -> Iterator[tuple[np.ndarray
         first = last
 
 
-def remaining_links(posted: DataFrame, roots: DataFrame, distinct: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between documents of one posting that are not yet in one group (id, known)."""
+def remaining_cells(posted: DataFrame, roots: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Documents of one posting that are not yet in one group (id, known) but have alike signatures, by the cell that compares them."""
     labelled = posted.join(roots, "id", "left").withColumn("known", F.coalesce("known", "id"))
     open_postings = labelled.groupBy("token").agg(
         F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES).alias("n"),
@@ -229,9 +240,11 @@ def remaining_links(posted: DataFrame, roots: DataFrame, distinct: DataFrame, se
         "token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "known", "id", "prefix"
     )
     signed = cells.join(distinct.select("id", "signature"), "id")
-    by_cell = lambda df: df.repartition("token", "row", "column").sortWithinPartitions("token", "row", "column", "known", "id")
-    alike = stored(by_cell(signed).mapInArrow(_with_partner, signed.schema), "alike")
-    return by_cell(alike.join(sets, "id")).mapInArrow(lambda b: _links(percent, b), "a long, b long")
+    return _by_cell(signed).mapInArrow(_with_partner, signed.schema)
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("token", "row", "column").sortWithinPartitions("token", "row", "column", "known", "id")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -253,15 +266,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: in
     suspects = posted.join(heads, "token").select("a", F.col("id").alias("b"))
     met = suspects.where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     most = met.groupBy("b").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("n"), "a"))), 1, HEADS).alias("heads"))
-    pairs = stored(most.select(F.explode("heads.a").alias("a"), "b"), "first-pairs")
-    involved = stored(suspects.select(F.col("b").alias("doc_id")).distinct(), "suspects")
-    sets = stored(
-        texts.join(involved, "doc_id", "left_semi").mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets"
-    ).dropDuplicates(["id"])
+    pairs = stored(promising(most.select(F.explode("heads.a").alias("a"), "b"), distinct, percent), "first-pairs")
+
+    def full_sets(ids: DataFrame) -> DataFrame:
+        wanted = texts.join(ids.withColumnRenamed("id", "doc_id").distinct(), "doc_id", "left_semi")
+        return stored(wanted.mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets").dropDuplicates(["id"])
+
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     links = stored(confirmed(pairs, sets, percent), "first-links")
     first = connected_roots(links)
     known = first.select(F.col("a").alias("id"), F.col("b").alias("known"))
-    more = stored(remaining_links(posted, known, distinct, sets, percent), "more-links")
+    alike = stored(remaining_cells(posted, known, distinct), "alike")
+    sets = sets.unionByName(full_sets(alike.select("id").join(sets, "id", "left_anti")))
+    more = stored(_by_cell(alike.join(sets, "id")).mapInArrow(lambda b: _links(percent, b), "a long, b long"), "more-links")
     roots = connected_roots(first.unionByName(more)).select(F.col("a").alias("id"), F.col("b").alias("root"))
     groups = distinct.drop("signature").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     return signed.drop("signature").join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
