@@ -4,7 +4,9 @@ Groups of equal texts are ordered by a hash of the text. A shard takes a
 contiguous run of groups. The capacity of the largest shard is minimised: a
 binary search finds the smallest capacity for which filling shards greedily,
 one after the other, needs no more than the wanted number; the shards are then
-cut where that greedy pass cut.
+cut where that greedy pass cut. A group larger than an even share of the bytes would
+raise that capacity for all shards and leave some empty. So such groups get a shard
+each first, and the rest is divided over the others.
 
 A greedy pass needs exact group sizes only around its cuts. So the driver holds
 sums over at most some tens of thousands of hash ranges. Ranges in which a cut
@@ -15,6 +17,7 @@ result equals a search over all groups.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -109,11 +112,13 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     while len(split := undecided(ranges, shards)) if len(ranges.size) else False:
         # A few ranges for each possible cut: the table stays small whatever the number of groups.
         known = pd.DataFrame({"from_key": ranges.first_key[split], "old_bits": ranges.bits[split]})
-        known["to_key"] = known["from_key"] + (np.int64(1) << known["old_bits"].astype("int64")) - 1
-        inside = groups.join(
-            F.broadcast(spark.createDataFrame(known)),
-            (F.col("key") >= F.col("from_key")) & (F.col("key") <= F.col("to_key")),
-        )
+        # Ranges of one width are found by the leading bits of the key.
+        inside = reduce(DataFrame.unionByName, (
+            groups.withColumn("from_key", F.shiftleft(F.shiftright("key", int(bits)), int(bits))).join(
+                F.broadcast(spark.createDataFrame(same_width)), "from_key"
+            )
+            for bits, same_width in known.groupby("old_bits")
+        ))
         bits = F.greatest(F.col("old_bits") - SPLIT_BITS, F.lit(0)).cast("int")
         finer = _summed(inside.withColumn("new_bits", bits), F.expr("shiftleft(shiftright(key, new_bits), new_bits)"), F.col("new_bits"))
         kept = np.setdiff1d(np.arange(len(ranges.size)), split)
@@ -127,6 +132,18 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     return [int(ranges.first_key[k]) for k in starts if k < len(ranges.size)]
 
 
+def oversized_groups(groups: DataFrame, shards: int) -> list[int]:
+    """Keys of the groups larger than an even share of what is left once larger ones have a shard of their own."""
+    left = groups.agg(F.sum("size")).first()[0] or 0
+    keys = []
+    for key, size in groups.orderBy(F.desc("size"), "key").select("key", "size").limit(shards - 1).collect():
+        if size * (shards - len(keys)) <= left:
+            break
+        keys.append(key)
+        left -= size
+    return keys
+
+
 def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     """``rows`` (with ``key`` and ``size``) plus ``shard`` and a gapless ``slot`` within it.
 
@@ -135,8 +152,11 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     numbered in parallel.
     """
     groups = stored(rows.groupBy("key").agg(F.sum("size").alias("size")), "group-sizes")
-    starts = shard_starts(groups, shards)
-    shard = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in starts), F.lit(0))
+    alone = oversized_groups(groups, shards)
+    starts = shard_starts(groups.where(~F.col("key").isin(alone)), shards - len(alone))
+    shard = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in starts), F.lit(len(alone)))
+    for number, key in enumerate(alone):
+        shard = F.when(F.col("key") == key, number).otherwise(shard)
     runs = 64 + rows.count() // ROWS_PER_RUN
     placed = rows.withColumn("shard", shard.cast("int")).withColumn("__run", F.pmod(F.xxhash64("doc_id", "key"), F.lit(runs)))
     counts = placed.groupBy("shard", "__run").agg(F.count(F.lit(1)).alias("__n"))
@@ -152,7 +172,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
 
     A row's size is the UTF-8 length of its text plus 16; a null text counts as
     empty and shares a shard with empty ones. A group of copies larger than an
-    even share makes its shard larger, as it is not split.
+    even share has a larger shard to itself, as it is not split.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(

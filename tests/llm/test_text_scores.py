@@ -115,3 +115,17 @@ def test_probabilities_keep_the_class_shares_of_all_labels(spark, scratch):
     good = line_quality.fit_quality(table, table, sample=10).score(table).toPandas()["__quality"]
     assert good.mean() == pytest.approx(0.9, abs=0.01)
     assert toxicity.toxicity_scores(spark, scratch, sample=5).toPandas().score.mean() == pytest.approx(0.1, abs=0.05)
+
+
+@pytest.mark.parametrize("copied", [0.1, 0.4])
+def test_shards_stay_even_beside_many_copies(spark, copied):
+    random.seed(9)
+    n = 4000
+    texts = ["copy" * 30 if k < copied * n else "x" * random.randrange(1, 200) + str(k) for k in range(n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr(
+        "doc_id", "octet_length(text) + 16L as size", "shiftrightunsigned(xxhash64(text), 1) as key"
+    )
+    sizes = sharding.assign_shards(docs, 40).toPandas().groupby("shard")["size"].sum().sort_values()
+    rest = sizes[:-1]
+    assert len(sizes) == 40 and sizes.iloc[-1] == sum(len(t) + 16 for t in texts if t.startswith("copy"))
+    assert rest.min() > 0.9 * rest.mean() and rest.max() < 1.1 * rest.mean()
