@@ -13,7 +13,8 @@ mark is the least leaf hash of these other lines, taken from rare leaves if it
 has any, so that neither the judged line nor other boilerplate makes unrelated
 texts look related; small groups of near copies share a mark. A template recurs
 if it occurs in at least ``min_documents`` families, however many copies hold it
-too. Copies of a document keep the lines that only they share; removing them is
+too. Lines of a few words recur by chance, the more so the larger the corpus is, so
+they need a share of all families as well, which falls with each further word. Copies of a document keep the lines that only they share; removing them is
 the near-duplicate stage's work.
 
 Everything is built from DataFrame functions. Lines are reduced to hashes and
@@ -31,6 +32,9 @@ DEPTH = 3
 VARIABLE = "<*>"
 #: Share of a template's words that must be fixed.
 FIXED_SHARE = 0.6
+#: Share of all families that a template of one word needs, and how it changes with each further word.
+ONE_WORD_SHARE = 0.02
+WORD_FACTOR = 0.2
 
 
 def line_words(text: Column) -> Column:
@@ -96,10 +100,12 @@ def recurring_lines(docs: DataFrame, hashes: DataFrame, min_documents: int, text
     )
     templates = distinct.join(variable, ["leaf", "line_hash"], "left").select("leaf", "line_hash", template.alias("words")).where(
         F.size(F.filter("words", lambda w: w != VARIABLE)) >= FIXED_SHARE * F.size("words")
-    ).select("leaf", "line_hash", F.xxhash64("words").alias("template"))
+    ).select("leaf", "line_hash", F.xxhash64("words").alias("template"), F.size("words").alias("n_words"))
+    by_chance = seen.select("family").distinct().count() * ONE_WORD_SHARE * F.pow(F.lit(WORD_FACTOR), F.col("n_words") - 1)
     spread = (
-        seen.join(templates, ["leaf", "line_hash"]).select("leaf", "template", "family").distinct()
-        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("families")).where(F.col("families") >= min_documents)
+        seen.join(templates, ["leaf", "line_hash"]).select("leaf", "template", "n_words", "family").distinct()
+        .groupBy("leaf", "template", "n_words").agg(F.count(F.lit(1)).alias("families"))
+        .where(F.col("families") >= F.greatest(F.lit(min_documents), by_chance))
     )
     return templates.join(spread, ["leaf", "template"], "left_semi").select("leaf", "line_hash")
 
