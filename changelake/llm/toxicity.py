@@ -5,8 +5,10 @@ many different words a word pair occurs in the class, after how many different
 words a single word does, and how many documents of the whole corpus hold it.
 Counting contexts instead of occurrences keeps passages that many documents
 copy from looking like typical expressions of their class.
-What a discount takes away goes to the next level. The last level is shared, so
-an expression too rare to be told from chance says nothing for or against it. A passage's evidence is the difference of its
+What a discount takes away goes to the next level. The last level is shared: it
+has the word's frequency in the corpus, and it tops up a rare word's contexts to
+``LEAST_SEEN`` in both classes alike. So a word seen twice, both times in toxic
+text, speaks against a document a little, and one seen in many contexts a lot. A passage's evidence is the difference of its
 two log-likelihoods per word. Insults are local, so a document is as suspect as
 its worst passage of ``PASSAGE`` words stands out from its average, which takes
 away what its language or subject alone would add; a logistic curve fitted on labelled
@@ -34,7 +36,7 @@ from changelake.llm.tables import bucket_of, read, stored
 SAMPLE = 4_000
 PASSAGE = 8
 DISCOUNT = 0.75
-#: Words and word pairs below this count in both classes are left to the next level.
+#: Word pairs below this count in both classes are left to the level of single words; words below it are topped up.
 LEAST_SEEN = 10
 #: Bytes between words: all of ASCII but letters and digits.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -73,6 +75,7 @@ class ClassModels:
     pair: np.ndarray
     times: np.ndarray
     rest: np.ndarray  # the share that each class leaves to the shared level
+    added: np.ndarray  # contexts that the shared level adds to each word, as a share of the class
 
     def evidence(self, words: tb.Pieces, shared: np.ndarray) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) of every word, given each known word's shared probability."""
@@ -80,7 +83,7 @@ class ClassModels:
         out = np.zeros(len(at))  # unknown words differ only by the classes' rest
         known = np.flatnonzero(at >= 0)
         row = at[known]
-        chance = self.after[row] + self.rest * shared[row, None]
+        chance = self.after[row] + self.rest * shared[row, None] + self.added[row]
         before, pair = _pairs(words)
         context, pair_row = _rows(self.word, before[known]), _rows(self.pair, pair[known])
         told = (context >= 0) & (self.total[context] > 0).all(axis=1)
@@ -117,7 +120,7 @@ def fit_class_models(sample: DataFrame) -> ClassModels:
         *[F.sum(F.when(known, F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0)))).alias(f"k{c}") for c in (0, 1)],
     )
     size = np.array([x or 0 for x in words.agg(F.sum("n0"), F.sum("n1")).first()], float)
-    table = words.where(known).join(totals, "word", "left").fillna(0).toPandas()
+    table = words.join(totals, "word", "left").fillna(0).toPandas()
     pairs = counted.where(known).select("pair", "n0", "n1").toPandas()
 
     def columns(frame, name: str) -> np.ndarray:
@@ -130,10 +133,11 @@ def fit_class_models(sample: DataFrame) -> ClassModels:
 
     (key, order), (pair, pair_order) = sorted_keys(table, "word"), sorted_keys(pairs, "pair")
     after = _discounted(columns(table, "n"))[order] / np.maximum(size, 1)
+    added = np.maximum(LEAST_SEEN - columns(table, "n").max(axis=1, initial=0), 0)[order, None] / np.maximum(size, 1)
     total = columns(table, "t")[order]
     return ClassModels(
         key, after, total, 1 - columns(table, "k")[order] / np.maximum(total, 1),
-        pair, _discounted(columns(pairs, "n"))[pair_order], 1 - after.sum(axis=0),
+        pair, _discounted(columns(pairs, "n"))[pair_order], 1 - after.sum(axis=0), added,
     )
 
 

@@ -129,3 +129,49 @@ def test_shards_stay_even_beside_many_copies(spark, copied):
     rest = sizes[:-1]
     assert len(sizes) == 40 and sizes.iloc[-1] == sum(len(t) + 16 for t in texts if t.startswith("copy"))
     assert rest.min() > 0.9 * rest.mean() and rest.max() < 1.1 * rest.mean()
+
+
+def test_a_rare_word_of_toxic_texts_raises_the_score(spark):
+    # Made-up texts; "krumbel" stands for an insult seen only twice.
+    random.seed(6)
+    words = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
+    prose = lambda n: [random.choice(words) for _ in range(n)]
+    texts = [(" ".join(prose(40) + ["krumbel"] * (k in (1, 3)) + prose(5)), k % 2) for k in range(400)]
+    models = toxicity.fit_class_models(spark.createDataFrame(texts, "text string, label int"))
+    sentence = prose(20)
+    docs = spark.createDataFrame([(1, " ".join(sentence)), (2, " ".join([*sentence, "krumbel"])), (3, " ".join([*sentence, "unseen"]))], "doc_id long, text string")
+    found = {r["doc_id"]: r["evidence"] for r in toxicity.passage_evidence(docs, models, toxicity.shared_probability(docs, models)).collect()}
+    assert found[2] > found[1] and found[2] > found[3]
+
+
+def test_class_models_match_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_SEEN", 2)
+    texts = [("a b a b c", 1), ("b c d", 1), ("a c", 0), ("a c b d d", 0), ("", 1), ("c", 0)]
+    models = toxicity.fit_class_models(spark.createDataFrame(texts, "text string, label int"))
+    contexts = {}
+    for text, label in texts:
+        w = ["", "", *text.split()]
+        for k in range(2, len(w)):
+            contexts.setdefault((label, w[k - 1], w[k]), set()).add(w[k - 2] if w[k - 1] else "")
+    before = {(c, w): {x for label, x, y in contexts if (label, y) == (c, w)} for c in (0, 1) for w in "abcd"}
+    n = {key: len(x) for key, x in before.items()}
+    size = [sum(label == c for label, _, _ in contexts) for c in (0, 1)]
+    expected = sorted(tuple(max(n[c, w] - toxicity.DISCOUNT, 0) / size[c] for c in (0, 1)) for w in "abcd")
+    np.testing.assert_allclose(sorted(map(tuple, models.after)), expected)
+    pairs = {(x, y) for _, x, y in contexts if max(len(contexts.get((c, x, y), ())) for c in (0, 1)) >= 2}
+    expected = sorted(tuple(max(len(contexts.get((c, *p), ())) - toxicity.DISCOUNT, 0) for c in (0, 1)) for p in pairs)
+    np.testing.assert_allclose(sorted(map(tuple, models.times)), expected)
+
+
+def test_marginals_match_all_labellings():
+    random.seed(1)
+    odds, chain, stay = np.array([random.gauss(0, 2) for _ in range(9)]), np.array([0] * 5 + [1] + [2] * 3), 0.7
+    weight, good, shared = 0.0, np.zeros(9), np.zeros(9)
+    for labels in np.ndindex(*[2] * 9):
+        same = np.array([k > 0 and chain[k] == chain[k - 1] and labels[k] == labels[k - 1] for k in range(9)])
+        p = np.exp(np.dot(labels, odds) + stay * same.sum())
+        weight, good, shared = weight + p, good + p * np.array(labels), shared + p * same
+    inner = np.append(False, chain[1:] == chain[:-1])
+    found = line_quality.marginals(odds, chain, stay)
+    np.testing.assert_allclose(found[0], good / weight, atol=1e-9)
+    np.testing.assert_allclose(found[1][inner], (shared / weight)[inner], atol=1e-9)
