@@ -6,8 +6,11 @@ share a label. Forward and backward passes give each line's probability of
 being good; their mean, weighted by line length, is the document's quality. A
 logistic curve fitted on labelled documents turns it into a probability.
 
-Training lines take the label of their document. The field is fitted on at most
-``SAMPLE`` labelled documents of each class; every document is scored whole.
+Training lines take the label of their document. So that the field learns to judge
+lines, and not that all lines of a text agree, it is fitted on chains of short
+stretches from good and bad documents in turn. They come from at most ``SAMPLE``
+labelled documents of each class and ``SAMPLE_LINES`` lines of each document, spread
+over its length; every document is scored whole.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from changelake.llm.tables import bucket_of, read
 SAMPLE = 2_500
 #: Documents of at least this probability are good.
 GOOD = 0.7
-#: Chains are cut into pieces of so many lines while fitting.
+SAMPLE_LINES = 512
+#: Chains for fitting have so many lines, from stretches of so many on average.
 TRAINING_LINES = 64
+STRETCH_LINES = 1.2
 BYTE_KINDS = {
     "upper": bytes(range(65, 91)),
     "digit": b"0123456789",
@@ -66,11 +71,30 @@ def line_features(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own.append(np.minimum(n_bytes / n_words / 10, 5))
     own += [between(stutter, low, high) / n_words, between(again, low, high) / n_words]
     own.append(tb.repeated(text, lines.hash[full])[0])
-    own = np.column_stack(own).astype(np.float32)
+    return text, n_bytes, with_neighbours(np.column_stack(own).astype(np.float32), text)
+
+
+def with_neighbours(own: np.ndarray, chain: np.ndarray) -> np.ndarray:
+    """Each line's features, then those of the line before and after it in its chain, zero where there is none."""
     before, after = np.zeros_like(own), np.zeros_like(own)
-    same = (text[1:] == text[:-1])[:, None]
+    same = (chain[1:] == chain[:-1])[:, None]
     before[1:], after[:-1] = own[:-1] * same, own[1:] * same
-    return text, n_bytes, np.hstack([own, before, after])
+    return np.hstack([own, before, after])
+
+
+def mixed_chains(doc: np.ndarray, label: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(chosen lines, chain, features) of chains made of stretches from many documents, with as many good as bad lines.
+
+    Lines come sorted by document. If one class has no lines, all of the other are taken.
+    """
+    draw = np.random.default_rng(0)
+    stretch = np.cumsum((np.diff(doc, prepend=-1) != 0) | (draw.random(len(doc)) < 1 / STRETCH_LINES))
+    order = np.argsort(draw.random(len(doc) + 1)[stretch], kind="stable")
+    if most := min((label == 0).sum(), (label == 1).sum()):
+        nth = np.where(label[order] == 1, np.cumsum(label[order] == 1), np.cumsum(label[order] == 0))
+        order = order[nth <= most]
+    chain = np.arange(len(order)) // TRAINING_LINES
+    return order, chain, with_neighbours(features[order, : len(FEATURES)], chain)
 
 
 def marginals(odds: np.ndarray, chain: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
@@ -114,10 +138,11 @@ def fit_field(features: np.ndarray, chain: np.ndarray, good: np.ndarray, steps:
     """Feature weights and neighbour weight that maximise the likelihood of the line labels (Adam, all lines at once)."""
     weights = np.zeros(features.shape[1] + 1)
     inner = np.append(False, chain[1:] == chain[:-1])
+    agree = np.append(False, good[1:] == good[:-1])
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         found, shared = marginals(features @ weights[:-1], chain, weights[-1])
-        slope = np.append((good - found) @ features, (1 - shared[inner]).sum()) / max(len(good), 1) - ridge * weights
+        slope = np.append((good - found) @ features, (agree[inner] - shared[inner]).sum()) / max(len(good), 1) - ridge * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights += 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
     return weights[:-1], float(weights[-1])
@@ -128,9 +153,12 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         label, ids = batch.column("label").to_numpy(), batch.column("doc_id").to_numpy()
         for block in tb.blocks(batch.column("text")):
             text, _, features = line_features(block)
-            row = text + block.first
+            lines = np.bincount(text, minlength=1)
+            at, of = np.arange(len(text)) - (np.cumsum(lines) - lines)[text], np.maximum(lines[text], SAMPLE_LINES)
+            chosen = np.flatnonzero(at * SAMPLE_LINES // of != (at - 1) * SAMPLE_LINES // of)
+            row = text[chosen] + block.first
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), pa.array(np.arange(len(row))), pa.array(label[row]), pa.array(list(features), pa.list_(pa.float32()))],
+                [pa.array(ids[row]), pa.array(chosen), pa.array(label[row]), pa.array(list(features[chosen]), pa.list_(pa.float32()))],
                 names=["doc_id", "line", "label", "features"],
             )
 
@@ -174,9 +202,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
         .toPandas().sort_values(["doc_id", "line"])
     )
     features = np.stack(lines["features"]) if len(lines) else np.zeros((0, 3 * len(FEATURES)), np.float32)
-    piece = lines["doc_id"].to_numpy(np.int64), lines.groupby("doc_id").cumcount().to_numpy(np.int64) // TRAINING_LINES
-    changed = (np.diff(piece[0], prepend=-1) != 0) | (np.diff(piece[1], prepend=-1) != 0)
-    weights, stay = fit_field(features, np.cumsum(changed), lines["label"].to_numpy(float))
+    label = lines["label"].to_numpy(float)
+    chosen, chain, features = mixed_chains(lines["doc_id"].to_numpy(np.int64), label, features)
+    weights, stay = fit_field(features, chain, label[chosen])
     known = texts.join(F.broadcast(labelled_sample(labels, "quality", 8 * sample)), "doc_id")
     known = with_good_share(known, weights, stay).select("__good_share", "label", "weight").toPandas()
     curve = fit_logistic(known[["__good_share"]].to_numpy(), known["label"].to_numpy(), known["weight"].to_numpy())

@@ -10,10 +10,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from changelake.llm import bpe, line_quality, rules, sharding, toxicity
+from changelake.llm import bpe, line_quality, rules, sharding, textblocks, toxicity
 
 ODD_TEXTS = [None, "", " \n\t", "a", "\x00 a\x0b\x0cb \x85é", "a b c a b c d", "x\nx\n\nx y\nx y\n #$%", "<|endoftext|> the  end's\n", "w " * 20_000, "é" * 3000]
 
@@ -175,3 +176,17 @@ def test_marginals_match_all_labellings():
     found = line_quality.marginals(odds, chain, stay)
     np.testing.assert_allclose(found[0], good / weight, atol=1e-9)
     np.testing.assert_allclose(found[1][inner], (shared / weight)[inner], atol=1e-9)
+
+
+def test_bad_lines_in_good_documents_are_found(spark):
+    random.seed(11)
+    prose = lambda: " ".join(random.choice(["stone", "river", "wind", "of", "the"]) for _ in range(9)) + "."
+    junk = lambda: " ".join(random.choice(["stone", "wind"]) + random.choice(["###", "$$$", "&&&"]) for _ in range(9))
+    rows = [(k, "\n".join((junk if k % 4 == 0 else prose)() for _ in range(6)), int(k % 4 > 0)) for k in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = line_quality.fit_quality(table, table)
+    texts = ["\n".join([prose(), prose(), junk(), prose()]).encode() for _ in range(50)]
+    for block in textblocks.blocks(pa.array(texts)):
+        text, _, features = line_quality.line_features(block)
+        good, _ = line_quality.marginals(features @ model.weights, text, model.stay)
+        assert ((good > 0.5).reshape(-1, 4) == [True, True, False, True]).mean() > 0.95
