@@ -137,8 +137,8 @@ def marginals(odds: np.ndarray, chain: np.ndarray, stay: float) -> tuple[np.ndar
 def fit_field(features: np.ndarray, chain: np.ndarray, good: np.ndarray, steps: int = 150, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
     """Feature weights and neighbour weight that maximise the likelihood of the line labels (Adam, all lines at once)."""
     weights = np.zeros(features.shape[1] + 1)
-    inner = np.append(False, chain[1:] == chain[:-1])
-    agree = np.append(False, good[1:] == good[:-1])
+    inner = np.append(False, chain[1:] == chain[:-1])[: len(good)]
+    agree = np.append(False, good[1:] == good[:-1])[: len(good)]
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         found, shared = marginals(features @ weights[:-1], chain, weights[-1])
