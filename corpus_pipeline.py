@@ -2,8 +2,8 @@
 
 ``run`` applies all stages to the ``documents`` table of a folder. Every stage
 takes (session, documents, tables folder); all but the last return documents
-with the same columns. Documents without text have no quality and go in the
-first stage.
+with the same columns, further ones included. Documents without text have no
+quality and go in the first stage; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group, and those without an id."""
+    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,8 +49,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace each text by its token ids (little-endian 32-bit integers) and their number."""
-    encoded = encode_column(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), out="ids")
+    """Replace each text by its token ids (little-endian 32-bit integers) and their number.
+
+    Columns ``ids`` and ``n_tokens`` that the documents already have are replaced.
+    """
+    encoded = encode_column(docs.drop("ids", "n_tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), out="ids")
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
