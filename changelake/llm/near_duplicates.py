@@ -45,6 +45,8 @@ BLOCK_ROWS = 1_000
 #: Shingles of the documents of one posting that are compared in one piece.
 BLOCK_SHINGLES = 4_000_000
 PAIRS_AT_ONCE = 100_000
+#: Bits of the filter that tells which texts may be needed again: 4 MB at most.
+FILTER_BITS = 2**25
 _FACTORS = tb.mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -126,6 +128,22 @@ def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     return pairs.where(near & (same >= MATCHES)).select("a", "b")
 
 
+def only_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is among ``ids``.
+
+    A bitmap of hashed ids, of bounded size, goes to all tasks first. So most other texts are left out where they are read.
+    """
+    hashed = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+    bits = wanted.groupBy(F.bitmap_bucket_number(hashed("doc_id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(hashed("doc_id"))).alias("bits")
+    )
+    placed = texts.withColumn("bucket", F.bitmap_bucket_number(hashed("doc_id"))).withColumn("bit", F.bitmap_bit_position(hashed("doc_id")))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    likely = placed.join(F.broadcast(bits), "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
+    return likely.select(*texts.columns).join(wanted, "doc_id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -269,8 +287,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: in
     pairs = stored(promising(most.select(F.explode("heads.a").alias("a"), "b"), distinct, percent), "first-pairs")
 
     def full_sets(ids: DataFrame) -> DataFrame:
-        wanted = texts.join(ids.withColumnRenamed("id", "doc_id").distinct(), "doc_id", "left_semi")
-        return stored(wanted.mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets").dropDuplicates(["id"])
+        return stored(only_ids(texts, ids).mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets").dropDuplicates(["id"])
 
     sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     links = stored(confirmed(pairs, sets, percent), "first-links")
