@@ -45,6 +45,8 @@ BLOCK_ROWS = 1_000
 #: Shingles of the documents of one posting that are compared in one piece.
 BLOCK_SHINGLES = 4_000_000
 PAIRS_AT_ONCE = 100_000
+#: Bits of the filter that tells which texts are needed again: 16 MB, good for some ten million ids.
+FILTER_BITS = 2**27
 _FACTORS = tb.mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -126,6 +128,25 @@ def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     return pairs.where(near & (same >= MATCHES)).select("a", "b")
 
 
+def texts_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is among ``ids``, and maybe a few others.
+
+    A bitmap of hashed ids, of bounded size, goes to all tasks, so texts are left out where they are read and not
+    shuffled. With so many ids that a tenth of its bits are set, texts and ids are joined instead.
+    """
+    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bitmaps = stored(
+        wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")), "wanted-texts"
+    )
+    if 10 * (bitmaps.agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0) > FILTER_BITS:
+        return texts.join(wanted, "doc_id", "left_semi")
+    position = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = texts.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "bucket")
+    return placed.where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -269,15 +290,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: in
     pairs = stored(promising(most.select(F.explode("heads.a").alias("a"), "b"), distinct, percent), "first-pairs")
 
     def full_sets(ids: DataFrame) -> DataFrame:
-        wanted = texts.join(ids.withColumnRenamed("id", "doc_id").distinct(), "doc_id", "left_semi")
-        return stored(wanted.mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets").dropDuplicates(["id"])
+        return stored(texts_among(texts, ids).mapInArrow(lambda b: _shingle_sets(shingle_words, b), "id long, shingles binary"), "sets")
 
     sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    links = stored(confirmed(pairs, sets, percent), "first-links")
+    links = stored(confirmed(pairs, sets.dropDuplicates(["id"]), percent), "first-links")
     first = connected_roots(links)
     known = first.select(F.col("a").alias("id"), F.col("b").alias("known"))
     alike = stored(remaining_cells(posted, known, distinct), "alike")
-    sets = sets.unionByName(full_sets(alike.select("id").join(sets, "id", "left_anti")))
+    sets = sets.unionByName(full_sets(alike.select("id").join(sets, "id", "left_anti"))).dropDuplicates(["id"])
     more = stored(_by_cell(alike.join(sets, "id")).mapInArrow(lambda b: _links(percent, b), "a long, b long"), "more-links")
     roots = connected_roots(first.unionByName(more)).select(F.col("a").alias("id"), F.col("b").alias("root"))
     groups = distinct.drop("signature").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
