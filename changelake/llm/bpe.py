@@ -1,12 +1,11 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding.
+"""Byte-pair encoding by compatible neighbours, and decoding.
 
-The encoding of a word's prefix is unique, and so is its last token. For each
-prefix, an automaton built from the vocabulary gives the tokens that end it,
-longest first. A token is the last one if the prefix before it ends in a token
-with which it is compatible: no merge of lower rank would have joined text
-across their border. The last tokens are stored for all prefixes; following
-them back from the end of the word gives its ids, in time linear in its
-length, without replaying the merges.
+Tokens are the encoding of a word exactly if each is compatible with the one
+before it: no merge of lower rank would have joined text across their border.
+So a word is encoded from its start, trying at each position the tokens that
+begin there, longest first. As the encoding of a prefix is unique, a position
+from which no token leads on is never tried again. This takes time linear in
+the word's length, without replaying the merges.
 
 Texts are cut into words by the tokenizer's split pattern. Ids of recent words
 are remembered in each Python worker, up to a fixed number.
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -45,6 +45,25 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def short_split_pattern() -> str:
+    """``SPLIT_PATTERN`` for texts of 16-bit characters, with its classes spelled out.
+
+    The standard library's ``re`` has no classes for letters and digits, but
+    splits at more than twice the speed of ``regex`` when they are given as ranges.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def ranges(kind: str) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{kind}+", every))
+
+    letter, digit, space = map(ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    # Contractions start with a sign, so letters and digits can be tried before them.
+    return (
+        rf" ?[{letter}]+| ?[{digit}]+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letter}{digit}]+"
+        rf"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
 class _PairMemory(dict):
     """Compatibility of (left id, right id), computed when first asked for."""
 
@@ -98,23 +117,35 @@ class ByteBpe:
             self.merge_rank[pair] = rank
             if self.rank[i] < 0:
                 self.rank[i], (self.left[i], self.right[i]) = rank, pair
-        self.automaton = self._automaton([i for t, i in vocabulary.items() if t not in special])
+        self._index_prefixes([i for t, i in vocabulary.items() if t not in special])
         self.pairs = _PairMemory(self)
         self.words = _WordMemory(self)
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split_short = re.compile(short_split_pattern()).findall
+        self.split_any = regex.compile(SPLIT_PATTERN).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")").split if special else None
 
-    def _automaton(self, ids: list[int]) -> ahocorasick.Automaton:
-        """Finds the tokens that end at each position, of those that are the encoding of their own text."""
-        automaton, whole = ahocorasick.Automaton(), {}
+    def _index_prefixes(self, ids: list[int]) -> None:
+        """Finds the tokens that start at a position, of those that are the encoding of their own text."""
+        whole, token_of = {}, {}
         for i in sorted(ids, key=self.rank.__getitem__):
             whole[i] = self.rank[i] < 0 or (
                 whole[self.left[i]] and whole[self.right[i]] and self.compatible(self.left[i], self.right[i], self.rank[i])
             )
             if whole[i] and self.bytes_of[i]:
-                automaton.add_word(self.bytes_of[i].decode("latin-1"), (i, self.length[i]))
-        automaton.make_automaton()
-        return automaton
+                token_of[self.bytes_of[i].decode("latin-1")] = i
+        #: The longest token that each start of a token begins with, and for each token the next shorter one.
+        self.longest: dict[str, int] = {}
+        self.shorter = [-1] * len(self.bytes_of)
+        trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for text in sorted(token_of, key=len):
+            trie.add_word(text)
+            self.shorter[token_of[text]] = next((token_of[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in token_of), -1)
+        for text in token_of:
+            token = -1
+            for n in range(1, len(text) + 1):
+                self.longest[text[:n]] = token = token_of.get(text[:n], token)
+        self.known_start = trie.longest_prefix
+        self.longest_token = max(map(len, token_of))
 
     def compatible(self, a: int, b: int, before: int = 1 << 40) -> bool:
         """Whether no merge of a rank below ``before`` joins text across the border between tokens a and b.
@@ -136,17 +167,33 @@ class ByteBpe:
 
     def encode_word(self, word: str) -> list[int]:
         text = word.encode().decode("latin-1")
-        last, pairs = [-1] * (len(text) + 1), self.pairs
-        for end, (token, length) in self.automaton.iter(text):
-            if last[end + 1] < 0:
-                before = end + 1 - length
-                if before == 0 or (last[before] >= 0 and pairs[last[before], token]):
-                    last[end + 1] = token
-        ids, at = [], len(text)
-        while at:
-            ids.append(last[at])
-            at -= self.length[last[at]]
-        return ids[::-1]
+        length, shorter, longest, pairs = self.length, self.shorter, self.longest, self.pairs
+        known_start, reach, size = self.known_start, self.longest_token, len(text)
+        ids, at, before, dead_ends = [], 0, -1, set()
+        token = longest[text[: known_start(text[:reach])]]
+        while True:
+            while token >= 0:
+                end = at + length[token]
+                if end not in dead_ends and (before < 0 or pairs[before, token]):
+                    break
+                token = shorter[token]
+            if token >= 0:
+                ids.append(token)
+                if end == size:
+                    return ids
+                at, before = end, token
+                token = longest[text[at : at + known_start(text[at : at + reach])]]
+            else:
+                dead_ends.add(at)
+                token = ids.pop()
+                at -= length[token]
+                before = ids[-1] if ids else -1
+                token = shorter[token]
+
+    def split(self, text: str) -> list[str]:
+        """Words of a text by ``SPLIT_PATTERN``."""
+        short = len(text.encode("utf-16-le")) == 2 * len(text)
+        return self.split_short(text) if short else self.split_any(text)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers; a special token's own text gives its id."""

@@ -6,12 +6,15 @@ import hashlib
 import os
 import random
 import re
+import time
+import timeit
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from changelake.llm import bpe, line_quality, rules, sharding, textblocks, toxicity
@@ -87,6 +90,20 @@ def test_ids_equal_the_tokenizer(spark, small_tables_dir, scratch):
         assert r["decoded_sha256"] == hashlib.sha256(known.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_words_follow_the_split_pattern_and_come_faster():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = bpe.ByteBpe(file.read())
+    pattern = regex.compile(bpe.SPLIT_PATTERN).findall
+    every = [chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    for text in [f"a{c}{c} {c}1{c}'s{c}  {c}" for c in every] + ["".join(every[:0x8000]), " \n'll 'LL it's  ", ""]:
+        assert codec.split(text) == pattern(text)
+
+    def seconds(split, text="The editors' 120 changes weren't undone, he said.  " * 2000):
+        return min(timeit.repeat(lambda: split(text), number=1, repeat=9, timer=time.process_time))
+
+    assert seconds(codec.split) < 0.8 * seconds(pattern)
+
+
 def ranked(rows, labels, name):
     held = rows[rows.held_out].merge(labels, on="doc_id")
     place, good = held.score.rank(), held[name] == 1
