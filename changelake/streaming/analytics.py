@@ -11,15 +11,16 @@ stored sessions.
 
 from __future__ import annotations
 
-import bisect
+import io
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from changelake.functions.records import bytes_as_text, instant_of_epoch, run_date_column, utc_date_of_epoch
 from changelake.functions.shipping import ship_by_value
@@ -230,7 +231,14 @@ DEDUP_HORIZON_SECONDS = 3600
 _DEDUP_OUT = StructType(
     [StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("event_id", StringType())]
 )
-_DEDUP_STATE = StructType([StructField("seen", StringType())])
+_DEDUP_STATE = StructType([StructField("seen", BinaryType())])
+#: Event ids share state and are decided together in this many groups; fixed for the life of a checkpoint.
+DEDUP_GROUPS = 512
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the row before it in any column; true for the first row."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
 
 
 def _decide_copies(key, batches, state: GroupState):
@@ -238,35 +246,41 @@ def _decide_copies(key, batches, state: GroupState):
     if state.hasTimedOut:
         state.remove()
         return
-    seen = [] if not state.exists else [tuple(int(x) for x in s.split(":")) for s in state.get[0].split(",") if s]
     frames = [f for f in batches if len(f)]
     if not frames:
         return
-    rows = pd.concat(frames) if len(frames) > 1 else frames[0]
-    rows = rows.assign(_us=rows["record_us"].astype("int64")).sort_values(["_us", "partition", "offset"])
-    keep = []
+    columns = ["event_id", "record_us", "partition", "offset", "arrived_ms"]
+    rows = pd.concat(frames)[columns].assign(new=True)
+    now = int(rows["arrived_ms"].max())
+    if state.exists:
+        rows = pd.concat([rows, pd.read_feather(io.BytesIO(state.get[0])).assign(new=False)])
+    ids = pd.factorize(rows["event_id"])[0]
+    order = np.lexsort((rows["offset"], rows["partition"], rows["record_us"], ids))
+    rows, ids = rows.iloc[order], ids[order]
+    us, partition, offset = (rows[c].to_numpy() for c in ("record_us", "partition", "offset"))
     horizon = DEDUP_HORIZON_SECONDS * 1_000_000
-    seen.sort()
-    for us, p, o in zip(rows["_us"], rows["partition"], rows["offset"]):
-        me = (int(us), int(p), int(o))
-        # Only the closest earlier copy matters: if it is more than an hour older, all earlier ones are.
-        i = bisect.bisect_left(seen, me)
-        keep.append(not (i > 0 and me[0] - seen[i - 1][0] <= horizon))
-        bisect.insort(seen, me)
+    # Only the closest earlier copy matters: if it is more than an hour older, all earlier ones are.
+    alone = _changes(ids) | (np.diff(us, prepend=us[0]) > horizon)
+    # Rows at the same position are the same record, so they share the decision of the first.
+    position = _changes(ids, us, partition, offset)
+    keep = alone[position][np.cumsum(position) - 1]
     # An hour's first and last copy answer for all between them, so an often re-sent id needs little state.
-    first = {s[0] // horizon: s for s in reversed(seen)}
-    last = {s[0] // horizon: s for s in seen}
-    state.update((",".join(f"{a}:{b}:{c}" for a, b, c in sorted({*first.values(), *last.values()})),))
-    state.setTimeoutTimestamp(int(rows["arrived_ms"].max()) + DEDUP_HORIZON_SECONDS * 1000)
-    out = rows[keep]
-    yield pd.DataFrame({"partition": out["partition"].astype("int32"), "offset": out["offset"].astype("int64"),
-                        "event_id": [key[0]] * len(out)})
+    first = _changes(ids, us // horizon)
+    last = np.append(first[1:], True)
+    arrived = rows["arrived_ms"].groupby(ids).transform("max")
+    recent = arrived.to_numpy() >= now - DEDUP_HORIZON_SECONDS * 1000
+    seen = io.BytesIO()
+    rows.loc[(first | last) & recent, columns].reset_index(drop=True).to_feather(seen)
+    state.update((seen.getvalue(),))
+    state.setTimeoutTimestamp(now + DEDUP_HORIZON_SECONDS * 1000)
+    yield rows.loc[keep & rows["new"].to_numpy(), ["partition", "offset", "event_id"]]
 
 
 def dedup_by_event_id(records: DataFrame) -> DataFrame:
     """Drop re-sent copies of an event id within one hour of an earlier copy; null ids always pass.
 
-    State per event id holds its copies' positions; it is dropped once no copy
+    Event ids are spread over ``DEDUP_GROUPS`` groups, each decided as one table.
+    State holds the positions of each id's copies; they are dropped once no copy
     has arrived for an hour. The watermark is on arrival, not on create time, so
     a partition that lags behind the others loses no record; at worst, a copy
     that arrives more than an hour after the last one is kept.
@@ -280,8 +294,9 @@ def dedup_by_event_id(records: DataFrame) -> DataFrame:
         ids.where(F.col("event_id").isNotNull())
         .withColumn("arrived", F.current_timestamp())
         .withColumn("arrived_ms", F.unix_millis("arrived"))
+        .withColumn("id_group", F.pmod(F.xxhash64("event_id"), F.lit(DEDUP_GROUPS)))
         .withWatermark("arrived", "0 seconds")
-        .groupBy("event_id")
+        .groupBy("id_group")
         .applyInPandasWithState(
             _decide_copies, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )

@@ -1,8 +1,11 @@
 """Streaming jobs: restarts, quarantine, routing, and stream results equal to batch or brute force."""
 
 import datetime as dt
+import io
+import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -134,6 +137,37 @@ def test_event_id_dedup_keeps_records_of_a_lagging_partition(spark, scratch):
     assert sorted(ids) == sorted(f"{p}-{k}" for p in (0, 1) for k in range(10))
 
 
+class HeldState:
+    """State of one group, as a stream hands it to a function."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        self.until = at
+
+
+def test_event_id_dedup_decides_many_ids_at_once():
+    rng, state, got, want, last = random.Random(3), HeldState(), [], [], {}
+    for batch in range(4):
+        arrived = batch * 1_000_000
+        rows = [(f"id{rng.randrange(40)}", (batch * 9000 + rng.randrange(9000)) * 1_000_000, rng.randrange(3), batch * 300 + k) for k in range(300)]
+        for event_id, us, partition, offset in sorted(rows, key=lambda r: r[1:]):
+            if us - last.get(event_id, -(10**12)) > 3_600_000_000:
+                want.append((partition, offset, event_id))
+            last[event_id] = us
+        frame = pd.DataFrame(rows, columns=["event_id", "record_us", "partition", "offset"]).assign(arrived_ms=arrived)
+        for out in analytics._decide_copies((7,), iter([frame[:100], frame[100:]]), state):
+            got += out[["partition", "offset", "event_id"]].itertuples(index=False, name=None)
+    assert sorted(got) == sorted(want)
+    # Ids without a copy for an hour are forgotten.
+    late = pd.DataFrame({"event_id": ["new"], "record_us": [0], "partition": [0], "offset": [0], "arrived_ms": [state.until + 1]})
+    assert sum(map(len, analytics._decide_copies((7,), iter([late]), state))) == 1
+    assert pd.read_feather(io.BytesIO(state.get[0])).event_id.tolist() == ["new"]
+
+
 def test_bot_human_split_routes_every_record(spark, tables_dir):
     routes = analytics.run_bot_human_split(spark, tables_dir)
     topic = read_table(spark, tables_dir, "topic_records")
