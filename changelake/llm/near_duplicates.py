@@ -45,8 +45,13 @@ BLOCK_ROWS = 1_000
 #: Shingles of the documents of one posting that are compared in one piece.
 BLOCK_SHINGLES = 4_000_000
 PAIRS_AT_ONCE = 100_000
-#: Bits of the filter that tells which texts are needed again: 16 MB, good for some ten million ids.
+#: Most bits of the filter that tells which texts are needed again: 16 MB, good for some ten million ids.
 FILTER_BITS = 2**27
+#: It has so many bits for each id, and at least 2 MB, so that few other texts pass.
+BITS_PER_ID = 64
+LEAST_BITS = 2**24
+#: Bytes of text that a task turns into shingles at once; the arrays for it take some 35 times as much.
+TEXT_BYTES = 1 << 19
 _FACTORS = tb.mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -70,7 +75,7 @@ def shingles(block: tb.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in tb.blocks(batch.column("text")):
+        for block in tb.blocks(batch.column("text"), TEXT_BYTES):
             text, hashed = shingles(block, size)
             n = block.last - block.first
             counts = np.bincount(text, minlength=n)
@@ -92,7 +97,7 @@ def _signatures(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _shingle_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in tb.blocks(batch.column("text")):
+        for block in tb.blocks(batch.column("text"), TEXT_BYTES):
             text, hashed = shingles(block, size)
             hashed = hashed[np.lexsort((hashed, text))]
             n = block.last - block.first
@@ -131,16 +136,15 @@ def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 def texts_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose ``doc_id`` is among ``ids``, and maybe a few others.
 
-    A bitmap of hashed ids, of bounded size, goes to all tasks, so texts are left out where they are read and not
-    shuffled. With so many ids that a tenth of its bits are set, texts and ids are joined instead.
+    A bitmap of hashed ids, sized by their number, goes to all tasks, so texts are left out where they are read and
+    not shuffled. With so many ids that a tenth of the largest bitmap would be set, texts and ids are joined instead.
     """
-    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
-    bitmaps = stored(
-        wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")), "wanted-texts"
-    )
-    if 10 * (bitmaps.agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0) > FILTER_BITS:
+    wanted = stored(ids.select(F.col("id").alias("doc_id")).distinct(), "wanted-texts")
+    n = wanted.count()
+    if 10 * n > FILTER_BITS:
         return texts.join(wanted, "doc_id", "left_semi")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(min(FILTER_BITS, max(LEAST_BITS, BITS_PER_ID * n)))) + 1
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     position = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     placed = texts.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "bucket")
