@@ -34,6 +34,8 @@ SAMPLE_LINES = 512
 #: Chains for fitting have so many lines, from stretches of so many on average.
 TRAINING_LINES = 64
 STRETCH_LINES = 1.2
+#: Bytes of text that a task scores at once; the arrays for it take many times as much, and workers keep that memory for later steps.
+TEXT_BYTES = 1 << 19
 BYTE_KINDS = {
     "upper": bytes(range(65, 91)),
     "digit": b"0123456789",
@@ -163,20 +165,21 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _good_shares(weights: np.ndarray, stay: float, text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in tb.blocks(batch.column(batch.schema.names.index(text)), TEXT_BYTES):
+            line_text, size, features = line_features(block)
+            good, _ = marginals(features @ weights, line_text, stay)
+            n = block.last - block.first
+            share = np.bincount(line_text, good * size, n) / np.maximum(np.bincount(line_text, size, n), 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.slice(block.first, n).columns, pa.array(share)], names=[*batch.schema.names, "__good_share"]
+            )
+
+
 def with_good_share(docs: DataFrame, weights: np.ndarray, stay: float, text: str = "text") -> DataFrame:
     """``docs`` with ``__good_share``: the length-weighted probability of a text's lines being good; 0 without words."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = [np.zeros(0)]
-            for block in tb.blocks(batch.column(batch.schema.names.index(text))):
-                line_text, size, features = line_features(block)
-                good, _ = marginals(features @ weights, line_text, stay)
-                n = block.last - block.first
-                out.append(np.bincount(line_text, good * size, n) / np.maximum(np.bincount(line_text, size, n), 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(out))], names=[*batch.schema.names, "__good_share"])
-
-    return docs.mapInArrow(score, docs.select("*").schema.add("__good_share", "double"))
+    return docs.mapInArrow(lambda b: _good_shares(weights, stay, text, b), docs.select("*").schema.add("__good_share", "double"))
 
 
 @dataclass

@@ -44,7 +44,8 @@ HEADS = 2
 BLOCK_ROWS = 1_000
 #: Shingles of the documents of one posting that are compared in one piece.
 BLOCK_SHINGLES = 4_000_000
-PAIRS_AT_ONCE = 100_000
+#: Pairs whose signatures are compared at once; they take some 500 bytes each.
+PAIRS_AT_ONCE = 20_000
 #: Most bits of the filter that tells which texts are needed again: 16 MB, good for some ten million ids.
 FILTER_BITS = 2**27
 #: It has so many bits for each id, and at least 2 MB, so that few other texts pass.

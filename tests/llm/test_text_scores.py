@@ -8,6 +8,7 @@ import random
 import re
 import time
 import timeit
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -207,3 +208,19 @@ def test_bad_lines_in_good_documents_are_found(spark):
         text, _, features = line_quality.line_features(block)
         good, _ = line_quality.marginals(features @ model.weights, text, model.stay)
         assert ((good > 0.5).reshape(-1, 4) == [True, True, False, True]).mean() > 0.95
+
+
+def test_scoring_a_large_batch_takes_little_memory():
+    text = "\n".join(f"Line {k} has a few plain words." for k in range(800)).encode()
+    batch = pa.record_batch([pa.array(range(200)), pa.array([text] * 200, pa.binary())], names=["doc_id", "text"])
+    weights = np.linspace(-1, 1, 3 * len(line_quality.FEATURES))
+    tracemalloc.start()
+    try:
+        ids, shares = [], []
+        for part in line_quality._good_shares(weights, 1.0, "text", iter([batch])):
+            ids += part.column("doc_id").to_pylist()
+            shares += part.column("__good_share").to_pylist()
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+    assert ids == list(range(200)) and np.ptp(shares) < 1e-9
