related_pages: compare pages by number instead of by URL

Symptom: related_pages wrote 151 MB of shuffle data for a lake of 17 MB. Pairs of pages, each with two URLs and two editor names, were shuffled five times.
Evidence: on a lake of 112,771 rows, five exchanges of about 380,000 pairs made up 122 of the 151 MB.
Fix: pages and editors are numbered once, in checkpointed tables, and pairs hold those numbers. Each pair carries the busiest editors from the start, which saves two joins before most pairs are dropped. URLs return after ranking; numbers follow the order of the URLs, so ties rank as before. The comparison is split by the number of pairs it makes, so small rows don't make large tasks.
Effect: at 1 GB of input CPU 392 -> 268 s, shuffle 2.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 239 -> 137 MB; at 6 GB of input CPU 2972 -> 1212 s, shuffle 38.18 -> 7.58 GB, spill 4.44 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 1216 -> 373 MB; with hot keys, at 1 GB of input CPU 421 -> 302 s, shuffle 2.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 239 -> 137 MB.

@@ -8,10 +8,15 @@ shared editors are exact.
 
 An editor with very many pages is compared in blocks of pages, each pair of blocks
 in a task of its own.
+
+Pairs far outnumber pages, so they hold numbers in place of URLs and names. Pages
+are numbered in the order of their URLs, and get them back once they are ranked.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ LEAST_SHARED = 2
 SUGGESTIONS = 10
 #: Pages of one editor that are compared in one piece.
 BLOCK_PAGES = 1_000
+#: Pairs of pages that one task compares, on average. Postings are so small that tasks of a given size would make too many.
+TASK_PAIRS = 200_000
 
 
 def page_editors(lake: DataFrame) -> DataFrame:
@@ -31,51 +38,63 @@ def page_editors(lake: DataFrame) -> DataFrame:
 
 
 def meeting_pages(postings: DataFrame, block_pages: int) -> DataFrame:
-    """(a, b, met): pages a < b with the number of editors under which both are posted."""
-    blocks = postings.groupBy("editor").agg(F.ceil(F.count(F.lit(1)) / block_pages).cast("int").alias("blocks"))
+    """(a, b, busiest_a, busiest_b, met): pages a < b with the number of editors under which both are posted."""
+    posted = postings.groupBy("editor").agg(F.count(F.lit(1)).alias("pages")).checkpoint()
+    tasks = math.ceil((posted.agg(F.sum(F.col("pages").cast("double") ** 2)).first()[0] or 1) / 2 / TASK_PAIRS)
+    blocks = posted.select("editor", F.ceil(F.col("pages") / block_pages).cast("int").alias("blocks"))
     placed = postings.join(blocks, "editor").withColumn("block", F.pmod(F.xxhash64("page"), "blocks").cast("int"))
+    cell = ["editor", "row", "column"]
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "editor", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "page"
+        "editor", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "page", "busiest"
+    ).repartition(tasks, *cell)
+    one, two = (
+        cells.select(*cell, F.col("page").alias(p), F.col("busiest").alias(f"busiest_{p}"), F.col("block").alias(f"block_{p}"))
+        for p in ("a", "b")
     )
-    cell = ["editor", "row", "column"]
-    one, two = (cells.select(*cell, F.col("page").alias(p), F.col("block").alias(f"block_{p}")) for p in ("a", "b"))
     # A cell off the diagonal compares pages of its two blocks, not pages within one.
     pairs = one.join(two, cell).where("a < b AND (row = column OR block_a != block_b)")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"))
+    return pairs.groupBy("a", "b", "busiest_a", "busiest_b").agg(F.count(F.lit(1)).alias("met"))
 
 
 def related_pages(lake: DataFrame, suggestions: int = SUGGESTIONS, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """For each page the ``suggestions`` most similar ones: shared editors over all editors of the two."""
     checkpoint_root(lake.sparkSession)
-    editors = page_editors(lake).checkpoint()
-    activity = editors.groupBy("editor").agg(F.count(F.lit(1)).alias("pages"))
-    busiest = F.max(F.struct("pages", "editor"))
+    # Numbers depend on how rows are spread over tasks; checkpoints keep them as they are.
+    named = page_editors(lake).checkpoint()
+    activity = (
+        named.groupBy("editor").agg(F.count(F.lit(1)).alias("pages"))
+        .withColumn("number", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    edited = named.join(activity, "editor").select(F.col("page").alias("url"), "pages", F.col("number").alias("editor")).checkpoint()
     pages = (
-        editors.join(activity, "editor").groupBy("page").agg(F.count(F.lit(1)).alias("editors"), busiest.alias("busiest"))
+        edited.groupBy("url").agg(F.count(F.lit(1)).alias("editors"), F.max(F.struct("pages", "editor")).alias("busiest"))
         .where(F.col("editors") >= LEAST_SHARED)
-        .select("page", "editors", F.col("busiest.editor").alias("busiest"))
+        .select("url", "editors", F.col("busiest.editor").alias("busiest"))
+        .orderBy("url")
+        .withColumn("page", F.monotonically_increasing_id())
         .checkpoint()
     )
-    postings = editors.join(pages, "page").where("editor != busiest").select("editor", "page")
-    met = meeting_pages(postings, block_pages)
-    for side in ("a", "b"):
-        met = met.join(pages.select(*[F.col(c).alias(side if c == "page" else f"{c}_{side}") for c in pages.columns]), side)
+    editors = edited.join(pages, "url").select("page", "editor", "busiest").checkpoint()
+    pairs = meeting_pages(editors.where("editor != busiest"), block_pages)
     # An editor left out at one page, or at both, may still be shared.
     for side, other in (("a", "b"), ("b", "a")):
         shared = editors.select(F.col("page").alias(other), F.col("editor").alias(f"busiest_{side}"), F.lit(1).alias(f"also_{side}"))
-        met = met.join(shared, [other, f"busiest_{side}"], "left")
+        pairs = pairs.join(shared, [other, f"busiest_{side}"], "left")
     also_b = F.when(F.col("busiest_a") != F.col("busiest_b"), F.col("also_b"))
-    pairs = met.withColumn("shared", F.col("met") + F.coalesce("also_a", F.lit(0)) + F.coalesce(also_b, F.lit(0))).where(
+    pairs = pairs.withColumn("shared", F.col("met") + F.coalesce("also_a", F.lit(0)) + F.coalesce(also_b, F.lit(0))).where(
         F.col("shared") >= LEAST_SHARED
-    ).withColumn("similarity", F.col("shared") / (F.col("editors_a") + F.col("editors_b") - F.col("shared")))
-    both_ways = pairs.select(
-        F.explode(F.array(
-            F.struct(F.col("a").alias("title_url"), F.col("b").alias("related_url")),
-            F.struct(F.col("b").alias("title_url"), F.col("a").alias("related_url")),
-        )).alias("pair"), "shared", "similarity",
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(pages.select(F.col("page").alias(side), F.col("editors").alias(f"editors_{side}")), side)
+    both_ways = pairs.withColumn("similarity", F.col("shared") / (F.col("editors_a") + F.col("editors_b") - F.col("shared"))).select(
+        F.explode(F.array(F.struct(F.col("a").alias("page"), F.col("b").alias("related")),
+                          F.struct(F.col("b").alias("page"), F.col("a").alias("related")))).alias("pair"), "shared", "similarity",
     ).select("pair.*", "shared", "similarity")
-    best = Window.partitionBy("title_url").orderBy(F.desc("similarity"), "related_url")
+    best = Window.partitionBy("page").orderBy(F.desc("similarity"), "related")
     ranked = both_ways.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= suggestions)
+    for number, url in (("page", "title_url"), ("related", "related_url")):
+        ranked = ranked.join(pages.select(F.col("page").alias(number), F.col("url").alias(url)), number)
     return ranked.select("title_url", "rank", "related_url", "shared", "similarity")
 
 

@@ -7,6 +7,7 @@ import random
 import duckdb
 import pytest
 
+from changelake.plans import related_pages as plan
 from changelake.plans.related_pages import RELATED_PAGES_SQL, related_pages, run_related_pages
 from tests.compare import assert_same, duck
 
@@ -30,5 +31,23 @@ def test_busy_editors_and_ties(spark, block_pages):
     assert_same(related_pages(lake, block_pages=block_pages), con, RELATED_PAGES_SQL)
 
 
+def test_ties_follow_the_url_text(spark):
+    # Made-up changes: every page has the same editors, and each row comes twice.
+    urls = ["", " ", "B", "a", "a b", "é", "ｚ", "一", "😀", "10", "9", "a\u0000"]
+    rows = [(url, user, None) for url in urls for user in ["", "ann", "Ben"]] * 2
+    lake = spark.createDataFrame(rows, "title_url string, user string, bot boolean").repartition(5)
+    found = {(r.title_url, r.rank): r.related_url for r in related_pages(lake).collect()}
+    in_order = sorted(urls)
+    assert found == {(url, k): other for url in urls for k, other in enumerate([u for u in in_order if u != url][:10], 1)}
+
+
+def test_pairs_of_pages_hold_numbers_only(spark, monkeypatch):
+    met, meeting_pages = [], plan.meeting_pages
+    monkeypatch.setattr(plan, "meeting_pages", lambda *given: met.append(meeting_pages(*given)) or met[-1])
+    rows = [(url, user, False) for url in ["x", "y", "z"] for user in ["ann", "Ben", "çem"]]
+    assert related_pages(spark.createDataFrame(rows, "title_url string, user string, bot boolean")).count() == 6
+    assert {kind for _, kind in met[0].dtypes} == {"bigint"}
+
+
 def test_empty_lake(spark):
     assert related_pages(spark.createDataFrame([], "title_url string, user string, bot boolean")).count() == 0
